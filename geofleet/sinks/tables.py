@@ -162,3 +162,14 @@ def describe_fields(spark: SparkSession, table: str, mapping: list[tuple[str, st
         rows,
         "position int, field_name string, field_type string, data_type string, searchable boolean, aggregatable boolean",
     )
+
+
+def create_view(spark: SparkSession, name: str, table: str, mapping: list[tuple[str, str]]) -> str | None:
+    """Register a named view over a table; its time field (the first date field)
+    is marked in the column's metadata. Returns the time field."""
+    time_field = time_field_of(mapping)
+    view = spark.table(table).select(*[F.col(_q(field)) for field, _ in mapping])
+    if time_field:
+        view = view.withMetadata(time_field, {"time_field": True})
+    view.createOrReplaceTempView(name)
+    return time_field
