@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 _END_MARK = "\\u0001end-of-payload"
 _END_VALUE = "\u0001end-of-payload"
 
+# Standard JSON plus the non-finite numbers NaN and +-Infinity; bad input gives nulls.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,14 +25,24 @@ def payload_text(payload) -> Column:
     return F.make_valid_utf8(_col(payload).cast("string"))
 
 
+# The payload is parsed as the value of this one key of a wrapper object, so
+# that text after the payload's own value makes the whole wrapper invalid.
+_WRAP_KEY = "\\u0001payload"
+_WRAP_FIELD = "\u0001payload"
+
+
 def parse_payload(text, schema: T.StructType) -> Column:
-    """Parse text as one JSON object against a schema, permissively.
+    """Parse text as exactly one JSON object against a schema, permissively.
 
     Bad input gives nulls and keeps the row; a field of the wrong JSON type is
     null on its own; names are case-sensitive and extra fields are ignored. A
-    text field receives a number or object as its JSON text (42 as '42').
+    text field receives a number or object as its JSON text (42 as '42'). Text
+    after the object (a second value, stray words) makes the whole payload
+    unreadable, as does anything but an object.
     """
-    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    wrapped = F.concat(F.lit(f'{{"{_WRAP_KEY}":'), _col(text), F.lit("}"))
+    wrapper = T.StructType([T.StructField(_WRAP_FIELD, schema)])
+    return F.from_json(wrapped, wrapper, _JSON_OPTIONS).getField(_WRAP_FIELD)
 
 
 def json_value(text) -> Column:
@@ -39,7 +52,7 @@ def json_value(text) -> Column:
     numbers, and for repeated object keys the last one wins.
     """
     wrapped = F.concat(F.lit("["), _col(text), F.lit(f',"{_END_MARK}"]'))
-    parts = F.from_json(wrapped, "array<variant>", {"allowNonNumericNumbers": "true"})
+    parts = F.from_json(wrapped, "array<variant>", _JSON_OPTIONS)
     whole = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, 1), "$", "string") == F.lit(_END_VALUE))
     return F.when(whole, F.get(parts, 0))
 
