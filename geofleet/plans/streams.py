@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 
 from geofleet.plans import params as P
 from geofleet.plans.store import _tables
-from geofleet.schema import LOG_RECORD, STORED_COLUMNS
+from geofleet.schema import LOG_RECORD, STORED_COLUMNS, STORED_READING
 from geofleet.session import ensure_utc, run_dir
 from geofleet.sources.log import LogSource, read_log_stream
 from geofleet.sources.tables import scan
 from geofleet.streaming.ingest import start_fan_out, start_ingest
 from geofleet.streaming.runner import await_all, finish, start_debug_sink
+from geofleet.streaming.search_index import SEARCH_INDEX_FORMAT, connector_available, start_search_index_sink
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -65,3 +66,20 @@ def raw_log_console(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
     name = f"raw_log_{uuid.uuid4().hex[:10]}"
     finish(start_debug_sink(records, name, "memory", "append", run_dir(spark, "raw-log"), AVAILABLE_NOW))
     return spark.table(name).select(*[f.name for f in LOG_RECORD.fields])
+
+
+def search_index_sink(spark, data_dir, topic=P.READINGS_TOPIC, nodes: str | None = None) -> DataFrame:
+    """Ingest the log straight into a search index; returns the documents written.
+
+    Without ``nodes`` (or without the connector) the documents are written as
+    JSON lines under the shared folder and read back in the stored types.
+    """
+    ensure_utc(spark)
+    records = read_log_stream(spark, log_source(data_dir))
+    checkpoint = run_dir(spark, "search-index-checkpoint")
+    if nodes and connector_available(spark):
+        finish(start_search_index_sink(records, checkpoint, nodes=nodes, topic=topic, trigger=AVAILABLE_NOW))
+        return spark.read.format(SEARCH_INDEX_FORMAT).option("es.nodes", nodes).load(P.READINGS_INDEX)
+    out = run_dir(spark, "search-index-documents")
+    finish(start_search_index_sink(records, checkpoint, path=out, topic=topic, trigger=AVAILABLE_NOW))
+    return spark.read.schema(STORED_READING).json(out)
