@@ -57,10 +57,10 @@ def in_box(point, west, south, east, north) -> Column:
     """True when the point lies inside the viewport, edges included.
 
     West greater than east means the box crosses the antimeridian. A null point,
-    a NaN coordinate, a null bound or south above north never matches. Bounds may
-    be numbers (the test is then simplified when the plan is built, so the ranges
-    reach the Parquet scan) or columns (one box per row, as in a batch of map
-    requests).
+    a NaN coordinate, a null bound or south above north never matches. Bounds
+    may be numbers (the test is then simplified when the plan is built, so the
+    ranges reach the Parquet scan; a null point gives null, which a filter drops)
+    or columns (one box per row, as in a batch of map requests).
     """
     p = _col(point)
     lat, lon = p["lat"], p["lon"]
@@ -68,12 +68,13 @@ def in_box(point, west, south, east, north) -> Column:
     if all(_is_number(b) for b in (west, south, east, north)):
         if any(math.isnan(b) for b in (west, south, east, north)) or south > north:
             return F.lit(False)
-        lat_ok = lat.between(float(south), float(north))
+        lat_ok = (lat >= float(south)) & (lat <= float(north))
         if west <= east:
-            lon_ok = lon.between(float(west), float(east))
+            lon_ok = (lon >= float(west)) & (lon <= float(east))
         else:
             lon_ok = (lon >= float(west)) | (lon <= float(east))
-        return F.coalesce(lat_ok & lon_ok & finite, F.lit(False))
+        # Left unwrapped so the ranges reach the Parquet scan; a null point gives null, which a filter drops.
+        return lat_ok & lon_ok & finite
     w, s, e, n = (F.lit(b) if _is_number(b) or b is None else _col(b) for b in (west, south, east, north))
     bounded = w.isNotNull() & s.isNotNull() & e.isNotNull() & n.isNotNull() & (s <= n)
     lat_ok = (lat >= s) & (lat <= n)

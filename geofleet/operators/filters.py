@@ -37,14 +37,23 @@ def ts_literal(value) -> Column | None:
 
 
 def time_condition(start=None, end=None, time_col: str = "event_time") -> Column:
-    """event_time in [start, end], both ends included; a null bound is open."""
+    """event_time in [start, end], both ends included; a null bound is open.
+
+    A null time gives null, which a filter drops; kept unwrapped so the range
+    reaches the Parquet scan.
+    """
     t = F.col(time_col)
-    cond = F.lit(True)
+    conds = []
     if start is not None:
-        cond = cond & (t >= ts_literal(start))
+        conds.append(t >= ts_literal(start))
     if end is not None:
-        cond = cond & (t <= ts_literal(end))
-    return F.coalesce(cond, F.lit(False))
+        conds.append(t <= ts_literal(end))
+    if not conds:
+        return F.lit(True)
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond & c
+    return cond
 
 
 def in_time_range(df: DataFrame, start=None, end=None, time_col: str = "event_time") -> DataFrame:
@@ -105,22 +114,28 @@ def negate(p: Column) -> Column:
 
 
 def all_of(*ps: Column) -> Column:
-    out = F.lit(True)
-    for p in ps:
-        out = out & holds(p)
+    """Every predicate holds. Unknown terms make the whole unknown (a filter drops it,
+    ``negate`` keeps it), which is the same as treating each as not holding."""
+    out = ps[0]
+    for p in ps[1:]:
+        out = out & p
     return out
 
 
 def any_of(*ps: Column) -> Column:
-    out = F.lit(False)
-    for p in ps:
-        out = out | holds(p)
+    """Some predicate holds."""
+    out = ps[0]
+    for p in ps[1:]:
+        out = out | p
     return out
 
 
 def where_fields(df: DataFrame, predicate: Column | None) -> DataFrame:
-    """Rows for which the field predicate holds."""
-    return df if predicate is None else df.where(holds(predicate))
+    """Rows for which the field predicate holds (unknown counts as not holding).
+
+    The predicate is passed as it is, so plain comparisons reach the Parquet scan.
+    """
+    return df if predicate is None else df.where(predicate)
 
 
 def match_text(df: DataFrame, column: str, query: str | None) -> DataFrame:
