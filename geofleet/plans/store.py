@@ -10,7 +10,7 @@ from geofleet.plans import params as P
 from geofleet.schema import MAPPING_TYPES, STORED_COLUMNS, UNAGGREGATABLE_TYPES
 from geofleet.session import ensure_utc, run_database
 from geofleet.sinks import tables as TB
-from geofleet.sources.tables import read_table, scan
+from geofleet.sources.tables import read_table, scan, spread
 from geofleet.streaming.ingest import ingest_batch
 
 
@@ -24,7 +24,7 @@ def batch_ingest(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
     """Decode, validate and append every logged reading to a new typed table."""
     ensure_utc(spark)
     readings_table, rejects_table = _tables(spark, "batch_ingest")
-    ingest_batch(read_table(spark, data_dir, "sensor_log"), readings_table, rejects_table, topic)
+    ingest_batch(spread(read_table(spark, data_dir, "sensor_log")), readings_table, rejects_table, topic)
     return scan(spark, readings_table, STORED_COLUMNS)
 
 
@@ -32,14 +32,14 @@ def ingest_rejects(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
     """The quarantine written beside the readings table by a batch ingest."""
     ensure_utc(spark)
     readings_table, rejects_table = _tables(spark, "ingest_rejects")
-    ingest_batch(read_table(spark, data_dir, "sensor_log"), readings_table, rejects_table, topic)
+    ingest_batch(spread(read_table(spark, data_dir, "sensor_log")), readings_table, rejects_table, topic)
     return scan(spark, rejects_table, ("partition", "offset", "value", "reason"))
 
 
 def device_to_index(spark, data_dir, target_topic=P.READINGS_TOPIC) -> DataFrame:
     """Device messages routed to the readings topic, then decoded, validated and stored."""
     ensure_utc(spark)
-    messages = read_table(spark, data_dir, "device_messages")
+    messages = spread(read_table(spark, data_dir, "device_messages"))
     routes = read_table(spark, data_dir, "topic_routes").where(F.col("target_topic") == F.lit(target_topic))
     records = routing.route_topics(messages, routes)
     readings_table, rejects_table = _tables(spark, "device_to_index")

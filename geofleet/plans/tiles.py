@@ -9,11 +9,12 @@ from geofleet.functions.geo import geo_wkt as wkt_of
 from geofleet.operators import filters, tiles
 from geofleet.plans import params as P
 from geofleet.plans.map import _readings
+from geofleet.sources.tables import spread
 
 
 def geo_wkt(spark, data_dir) -> DataFrame:
     """Every stored point as well-known text 'POINT (lon lat)'."""
-    r = _readings(spark, data_dir)
+    r = spread(_readings(spark, data_dir))
     return r.select("event_id", "geolocation", wkt_of("geolocation").alias("wkt"))
 
 

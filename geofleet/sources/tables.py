@@ -26,3 +26,18 @@ def stored_view(df: DataFrame, columns) -> DataFrame:
     """The data columns of a stored table, keeping ``day`` when present for pruning."""
     cols = list(columns) + (["day"] if "day" in df.columns else [])
     return df.select(*[F.col(c) for c in cols])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a DataFrame that arrives in fewer partitions than the cluster has cores.
+
+    A small table stored as one row group is scanned by one task, and per-row
+    work pipelined after the scan (JSON parsing, tokenizing, text building)
+    would run on one core. Below ``min_partitions`` (default: the default
+    parallelism) the rows are dealt round-robin to that many partitions; a large
+    input already arrives in many splits and is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

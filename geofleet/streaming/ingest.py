@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geofleet.operators.ingest import accepted, conform_readings, decode_readings, rejected, with_geolocation_text
 from geofleet.schema import READING_FIELDS
+from geofleet.sources.tables import spread
 from geofleet.sinks.tables import create_readings_table, create_rejects_table, replace_batch, write_batch
 from geofleet.streaming.runner import apply_trigger, query_id_of, start_debug_sink
 
@@ -35,13 +36,18 @@ def decoded_stream(records: DataFrame, topic: str, keep: tuple = KEEP) -> DataFr
 
 
 class IngestWriter:
-    """``foreachBatch`` function writing accepted and rejected rows of a batch."""
+    """``foreachBatch`` function writing accepted and rejected rows of a batch.
 
-    def __init__(self, readings_table: str, rejects_table: str, checkpoint: str, keep: tuple = KEEP):
+    With ``topic`` the batch holds raw log records, decoded here after being
+    spread over the cluster's cores; without it the batch is already decoded.
+    """
+
+    def __init__(self, readings_table: str, rejects_table: str, checkpoint: str, keep: tuple = KEEP, topic: str | None = None):
         self.readings_table = readings_table
         self.rejects_table = rejects_table
         self.checkpoint = checkpoint
         self.keep = keep
+        self.topic = topic
         self._query_id = None
 
     def write_id(self, spark: SparkSession, batch_id: int) -> str:
@@ -51,7 +57,10 @@ class IngestWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_id = self.write_id(batch.sparkSession, batch_id)
-        conformed = conform_readings(batch, self.keep).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = spread(batch)
+        if self.topic is not None:
+            rows = decoded_stream(rows, self.topic, self.keep)
+        conformed = conform_readings(rows, self.keep).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             replace_batch(accepted(conformed), self.readings_table, write_id)
             replace_batch(rejected(conformed, self.keep), self.rejects_table, write_id)
@@ -76,19 +85,28 @@ def start_ingest(
     spark = records.sparkSession
     create_readings_table(spark, readings_table)
     create_rejects_table(spark, rejects_table)
-    writer = IngestWriter(readings_table, rejects_table, checkpoint)
-    stream = decoded_stream(records, topic)
-    ws = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    writer = IngestWriter(readings_table, rejects_table, checkpoint, topic=topic)
+    ws = records.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if name:
         ws = ws.queryName(name)
     return apply_trigger(ws, trigger).start()
 
 
-def ingest_batch(records: DataFrame, readings_table: str, rejects_table: str, topic: str = "sensor-data", value_col: str = "value", keep: tuple = KEEP) -> str:
+def ingest_batch(
+    records: DataFrame,
+    readings_table: str,
+    rejects_table: str,
+    topic: str = "sensor-data",
+    value_col: str = "value",
+    keep: tuple = KEEP,
+    write_id: str | None = None,
+) -> str:
     """Decode, validate and append every record of a topic in one batch run.
 
     Creates the tables when missing; each run appends a new batch and leaves
-    stored rows alone. Returns the batch's write id.
+    stored rows alone. Returns the batch's write id. Pass the same ``write_id``
+    when running a failed batch again: its rows in both tables are then
+    replaced instead of added (dynamic partition overwrite on the session).
     """
     spark = records.sparkSession
     create_readings_table(spark, readings_table)
@@ -100,10 +118,11 @@ def ingest_batch(records: DataFrame, readings_table: str, rejects_table: str, to
             "offset", F.lit(None).cast("long")
         )
     conformed = conform_readings(decode_readings(on_topic, value_col, keep), keep).persist(StorageLevel.MEMORY_AND_DISK)
-    write_id = uuid.uuid4().hex
+    write = write_batch if write_id is None else replace_batch
+    write_id = write_id or uuid.uuid4().hex
     try:
-        write_batch(accepted(conformed), readings_table, write_id)
-        write_batch(rejected(conformed, keep), rejects_table, write_id)
+        write(accepted(conformed), readings_table, write_id)
+        write(rejected(conformed, keep), rejects_table, write_id)
     finally:
         conformed.unpersist()
     return write_id

@@ -104,3 +104,16 @@ def test_running_counts_and_bounds_equal_batch(spark, sf001):
         ["sensor_id"], ["sensor_id", "readings"],
     )
     assert _rows(counts) == _rows(M.entity_counts(spark, sf001))
+
+
+def test_batch_ingest_rerun_with_same_id_replaces(spark, sf0001):
+    from geofleet.streaming.ingest import ingest_batch
+
+    db = run_database(spark, "rerun_test")
+    log = spark.read.parquet(os.path.join(sf0001, "sensor_log.parquet"))
+    ingest_batch(log, f"{db}.r", f"{db}.rj", write_id="backfill-1")
+    first = _rows(spark.table(f"{db}.r"))
+    ingest_batch(log, f"{db}.r", f"{db}.rj", write_id="backfill-1")
+    assert _rows(spark.table(f"{db}.r")) == first
+    ingest_batch(log, f"{db}.r", f"{db}.rj")
+    assert spark.table(f"{db}.r").count() == 2 * sum(first.values())
