@@ -67,13 +67,9 @@ def points_by_tile(passing: DataFrame, zoom: int, cap: int) -> DataFrame:
 
 
 def latest_positions_by_tile(readings: DataFrame, zoom: int) -> DataFrame:
-    """Sensors per tile by their newest reading that has a time and a point."""
-    placed = readings.where(
-        F.col("event_time").isNotNull()
-        & F.col("geolocation").isNotNull()
-        & ~F.isnan("geolocation.lat")
-        & ~F.isnan("geolocation.lon")
-    )
+    """Sensors per tile by their newest reading that has a time and a point
+    (a newest point with a NaN coordinate falls in no tile)."""
+    placed = readings.where(F.col("event_time").isNotNull() & F.col("geolocation").isNotNull())
     newest = top_hits(placed, "sensor_id", newest_first(), 1, rank_col=None)
     return with_tile(newest, zoom).groupBy("z", "x", "y").agg(F.count(F.lit(1)).alias("sensors"))
 

@@ -35,3 +35,6 @@ MOVES_STEP_SECONDS = 10
 # Log topic of readings and the index they are stored in.
 READINGS_TOPIC = "sensor-data"
 READINGS_INDEX = "sensor-data"
+
+# A reading that reaches the log more than this many seconds after its event time is late.
+LATE_AFTER_SECONDS = 3600

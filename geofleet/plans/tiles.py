@@ -111,6 +111,6 @@ SELECT 8 AS z, {_X8} AS x, {_Y8} AS y, count(*) AS sensors FROM (
   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_time DESC NULLS LAST, event_id DESC NULLS LAST,
       geolocation.lat DESC NULLS LAST, geolocation.lon DESC NULLS LAST, latitude DESC NULLS LAST,
       longitude DESC NULLS LAST, sensor_name DESC NULLS LAST, sensor_type DESC NULLS LAST) AS rn
-  FROM sensor_index WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND {_USABLE}
-) WHERE rn = 1 GROUP BY 1, 2, 3
+  FROM sensor_index WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND geolocation IS NOT NULL
+) WHERE rn = 1 AND {_USABLE} GROUP BY 1, 2, 3
 """

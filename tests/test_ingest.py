@@ -128,3 +128,21 @@ def test_replay_log_text(spark, sf001):
     want = Counter((r["partition"], r["offset"], txt(r["key"]), txt(r["value"])) for r in rows)
     got = Counter((r["partition"], r["offset"], r["key"], r["value"]) for r in MS.replay_log(spark, sf001).collect())
     assert got == want
+
+
+def test_late_arrivals_match_rules(spark, sf001):
+    import datetime as dt
+
+    want = {}
+    for r in brute.log_records(os.path.join(sf001, "sensor_log.parquet"), "sensor-data"):
+        t = brute.event_time(brute.decode(r["value"])["event_time"])
+        if t is None:
+            continue
+        broker = r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        lag = (broker - t).total_seconds()
+        n, late, top = want.get(t.date(), (0, 0, None))
+        want[t.date()] = (n + 1, late + (lag > 3600), lag if top is None else max(top, lag))
+    got = {r["day"]: (r["readings"], r["late"], r["max_lag_seconds"]) for r in MS.late_arrivals(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for day, (n, late, top) in want.items():
+        assert got[day][:2] == (n, late) and abs(got[day][2] - top) < 1e-6

@@ -53,3 +53,22 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     )
     schema = formatted.split("ReadSchema:")[1].split("\n")[0]
     assert "sensor_name" not in schema and "event_id" not in schema
+
+
+def test_time_filter_prunes_day_partitions_of_a_stored_table(spark, sf0001):
+    from geofleet.operators.ranking import latest_positions
+    from geofleet.session import run_database
+    from geofleet.sinks import tables as TB
+
+    table = f"{run_database(spark, 'pruning')}.sensor_data"
+    TB.create_readings_table(spark, table)
+    TB.write_batch(spark.read.parquet(f"{sf0001}/sensor_index.parquet"), table)
+    df = latest_positions(TB.readings(spark, table), "2026-03-22 00:00:00", "2026-03-29 00:00:00", (-82, 28, -81, 29))
+    formatted = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert "PartitionFilters" in formatted and "day" in formatted.split("PartitionFilters")[1][:300]
+    from geofleet.plans.map import map_refresh
+    from tests.helpers import spark_rows
+
+    assert spark_rows(df) == spark_rows(map_refresh(spark, sf0001))
