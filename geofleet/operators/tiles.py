@@ -78,3 +78,10 @@ def tile_sensor_estimates(readings: DataFrame, zoom: int, rsd: float = SKETCH_RS
     """Approximate distinct sensors per occupied tile (HyperLogLog++); tiles are exact."""
     tiled = with_tile(readings.where(F.col("sensor_id").isNotNull()), zoom)
     return tiled.groupBy("z", "x", "y").agg(F.approx_count_distinct("sensor_id", rsd).alias("sensors"))
+
+
+def tile_counts_by_hour(readings: DataFrame, zoom: int) -> DataFrame:
+    """Readings per occupied tile and UTC hour: the data behind the history layer's time slider."""
+    timed = with_tile(readings.where(F.col("event_time").isNotNull()), zoom)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / F.lit(3600)) * F.lit(3600))
+    return timed.groupBy("z", "x", "y", hour.alias("hour")).agg(F.count(F.lit(1)).alias("readings"))

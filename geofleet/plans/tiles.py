@@ -41,6 +41,12 @@ def points_by_tile(
     return tiles.points_by_tile(passing, zoom, cap)
 
 
+def tile_history_by_hour(spark, data_dir, start=P.VIEW_START, end=P.VIEW_END, zoom=P.HISTORY_ZOOM) -> DataFrame:
+    """Readings per occupied tile and hour in the time range, for the history layer's time slider."""
+    in_range = filters.in_time_range(_readings(spark, data_dir), start, end)
+    return tiles.tile_counts_by_hour(in_range, zoom)
+
+
 def latest_positions_by_tile(spark, data_dir, zoom=P.FLEET_ZOOM) -> DataFrame:
     """Sensors per tile by their newest known position."""
     return tiles.latest_positions_by_tile(_readings(spark, data_dir), zoom)
@@ -106,6 +112,13 @@ SELECT x, y, CAST(rn AS INTEGER) AS rank, event_id, event_time, sensor_id, geolo
 ) WHERE rn <= 100
 """
 
+TILE_HOURS_SQL = f"""
+SELECT 10 AS z, {_X10} AS x, {_Y10} AS y, date_trunc('hour', event_time) AS hour, count(*) AS readings
+FROM sensor_index
+WHERE event_time BETWEEN TIMESTAMPTZ '2026-03-22 00:00:00+00' AND TIMESTAMPTZ '2026-03-29 00:00:00+00' AND {_USABLE}
+GROUP BY 1, 2, 3, 4
+"""
+
 FLEET_BY_TILE_SQL = f"""
 SELECT 8 AS z, {_X8} AS x, {_Y8} AS y, count(*) AS sensors FROM (
   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_time DESC NULLS LAST, event_id DESC NULLS LAST,
