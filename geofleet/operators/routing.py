@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geofleet.operators.joins import checked_broadcast
+
 # Route tables are configuration; above this many rows they are joined with a
 # shuffle instead of being broadcast.
 MAX_BROADCAST_ROUTES = 100_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a side only after counting it; above ``max_rows`` let the planner choose."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def route_topics(messages: DataFrame, routes: DataFrame, topic_col: str = "topic", payload_col: str = "payload") -> DataFrame:
     """One log record per message whose topic equals a route's source topic exactly.
 

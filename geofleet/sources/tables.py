@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,12 +21,6 @@ def scan(spark: SparkSession, table: str, columns: tuple | None = None) -> DataF
     return df.select(*columns) if columns else df
 
 
-def stored_view(df: DataFrame, columns) -> DataFrame:
-    """The data columns of a stored table, keeping ``day`` when present for pruning."""
-    cols = list(columns) + (["day"] if "day" in df.columns else [])
-    return df.select(*[F.col(c) for c in cols])
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a DataFrame that arrives in fewer partitions than the cluster has cores.
 

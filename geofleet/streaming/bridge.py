@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geofleet.operators.routing import MAX_BROADCAST_ROUTES, checked_broadcast, route_with
+from geofleet.operators.joins import checked_broadcast
+from geofleet.operators.routing import MAX_BROADCAST_ROUTES, route_with
 from geofleet.streaming.runner import apply_trigger
 
 
