@@ -107,6 +107,12 @@ def ingest_batch(
     stored rows alone. Returns the batch's write id. Pass the same ``write_id``
     when running a failed batch again: its rows in both tables are then
     replaced instead of added (dynamic partition overwrite on the session).
+
+    The decoded input is cached once for its two writes. For a backfill larger
+    than the cluster's memory and disks, run ``start_ingest`` over the log with
+    ``trigger={"availableNow": True}`` and a per-trigger limit instead: each
+    micro-batch is then cached and committed on its own, and the run resumes
+    from its checkpoint after a failure.
     """
     spark = records.sparkSession
     create_readings_table(spark, readings_table)

@@ -146,3 +146,46 @@ def test_late_arrivals_match_rules(spark, sf001):
     assert set(got) == set(want)
     for day, (n, late, top) in want.items():
         assert got[day][:2] == (n, late) and abs(got[day][2] - top) < 1e-6
+
+
+def test_payload_field_profile_matches_rules(spark, sf001):
+    import json
+
+    import pyarrow.parquet as pq
+
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    want = {}
+    for r in pq.read_table(os.path.join(sf001, "device_messages.parquet")).to_pylist():
+        if r["payload"] is None:
+            continue
+        try:
+            v = json.loads(r["payload"].decode("utf-8", "replace"))
+        except ValueError:
+            continue
+        if not isinstance(v, dict):
+            continue
+        for field, value in v.items():
+            n, ks = want.get((r["topic"], field), (0, set()))
+            want[(r["topic"], field)] = (n + 1, ks | {kinds.get(type(value), "number")})
+    got = {(r["topic"], r["field"]): (r["messages"], r["kinds"]) for r in MS.payload_field_profile(spark, sf001).collect()}
+    assert got == {k: (n, sorted(ks)) for k, (n, ks) in want.items()}
+
+
+def test_device_to_index_matches_rules(spark, sf001):
+    import pyarrow.parquet as pq
+
+    routes = [r for r in pq.read_table(os.path.join(sf001, "topic_routes.parquet")).to_pylist() if r["target_topic"] == "sensor-data"]
+    sources = {r["source_topic"] for r in routes}
+    want = Counter()
+    for r in pq.read_table(os.path.join(sf001, "device_messages.parquet")).to_pylist():
+        if r["topic"] not in sources:
+            continue
+        f = brute.decode(r["payload"])
+        if brute.reason(f):
+            continue
+        lat, lon = f["latitude"], f["longitude"]
+        geo = None if lat is None or lon is None else (lat, lon)
+        row = (f["event_id"], brute.event_time(f["event_time"]), f["sensor_id"], f["sensor_name"], f["sensor_type"], _f32(lat), _f32(lon), geo)
+        want[norm(row)] += 1
+    got = Counter(norm(tuple(r)) for r in ST.device_to_index(spark, sf001).collect())
+    assert got == want
