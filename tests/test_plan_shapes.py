@@ -72,3 +72,15 @@ def test_time_filter_prunes_day_partitions_of_a_stored_table(spark, sf0001):
     from tests.helpers import spark_rows
 
     assert spark_rows(df) == spark_rows(map_refresh(spark, sf0001))
+
+
+TOP_N_JOBS = [M.map_refresh, M.recent_readings, M.latest_positions_text, TL.points_by_tile, TL.latest_positions_by_tile,
+              RQ.answer_view_requests, RQ.refresh_snapshots]
+
+
+@pytest.mark.parametrize("job", TOP_N_JOBS, ids=[j.__name__ for j in TOP_N_JOBS])
+def test_top_n_is_limited_before_the_shuffle(spark, job, sf0001):
+    """Each task keeps only its top rows per group before anything is shuffled."""
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # One limit under the shuffle (per task) and one above it (per group).
+    assert plan.count("WindowGroupLimit") >= 2 and "Exchange" in plan.split("WindowGroupLimit")[1]
