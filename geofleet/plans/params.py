@@ -38,3 +38,6 @@ READINGS_INDEX = "sensor-data"
 
 # A reading that reaches the log more than this many seconds after its event time is late.
 LATE_AFTER_SECONDS = 3600
+
+# A step faster than this is a jump no tracked vehicle can make.
+MAX_SPEED_KMH = 300.0

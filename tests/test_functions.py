@@ -92,3 +92,41 @@ def test_global_position_is_dense_and_ordered(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 3 + 11).alias("move_id")).sample(fraction=0.7, seed=3)
     got = sorted((r["move_id"], r["seq"]) for r in global_position(df, "move_id").collect())
     assert [s for _, s in got] == list(range(len(got)))
+
+
+def test_sensor_steps_against_sequential_python(spark, sf001):
+    import os
+    from collections import defaultdict
+
+    from geofleet.operators.tracks import EARTH_RADIUS_M, sensor_steps
+
+    readings = spark.read.parquet(os.path.join(sf001, "sensor_index.parquet"))
+    # Small buckets so that many steps cross a bucket edge.
+    got = defaultdict(list)
+    for r in sensor_steps(readings, max_speed_kmh=300.0, bucket_seconds=1800).collect():
+        got[(r["sensor_id"], r["event_id"], r["event_time"], r["prev_time"])].append(
+            (r["distance_m"], r["seconds"], r["speed_kmh"], r["jump"])
+        )
+    by_sensor = defaultdict(list)
+    for r in readings.collect():
+        g = r["geolocation"]
+        if r["sensor_id"] is None or r["event_time"] is None or g is None or math.isnan(g["lat"]) or math.isnan(g["lon"]):
+            continue
+        by_sensor[r["sensor_id"]].append((r["event_time"], r["event_id"], g["lat"], g["lon"]))
+    want = defaultdict(list)
+    for sid, pts in by_sensor.items():
+        # Nulls first, as in an ascending sort.
+        pts.sort(key=lambda p: (p[0], p[1] is not None, p[1] or "", p[2], p[3]))
+        for prev, cur in zip(pts, pts[1:]):
+            la1, lo1, la2, lo2 = map(math.radians, (prev[2], prev[3], cur[2], cur[3]))
+            a = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
+            dist = 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(a, 1.0)))
+            secs = (cur[0] - prev[0]).total_seconds()
+            speed = dist / secs * 3.6 if secs > 0 else None
+            want[(sid, cur[1], cur[0], prev[0])].append((dist, secs, speed, bool(speed is not None and speed > 300.0)))
+    assert set(got) == set(want)
+    for key, rows in want.items():
+        assert len(got[key]) == len(rows)
+        for (d1, s1, v1, j1), (d2, s2, v2, j2) in zip(sorted(got[key]), sorted(rows)):
+            assert abs(d1 - d2) < 1e-3 and abs(s1 - s2) < 1e-6 and j1 == j2
+            assert (v1 is None) == (v2 is None) and (v1 is None or abs(v1 - v2) < 1e-6 * max(1.0, v2))
