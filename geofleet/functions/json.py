@@ -48,8 +48,10 @@ def parse_payload(text, schema: T.StructType) -> Column:
 def json_value(text) -> Column:
     """Parse text as exactly one JSON value into a variant; null when it is not one.
 
-    White space around the value is allowed, NaN and +-Infinity count as
-    numbers, and for repeated object keys the last one wins.
+    White space around the value is allowed and NaN and +-Infinity count as
+    numbers. An object with a repeated key is accepted (last value wins) when
+    ``spark.sql.variant.allowDuplicateKeys`` is on (see
+    ``session.allow_repeated_json_keys``); otherwise it is not a value.
     """
     wrapped = F.concat(F.lit("["), _col(text), F.lit(f',"{_END_MARK}"]'))
     parts = F.from_json(wrapped, "array<variant>", _JSON_OPTIONS)

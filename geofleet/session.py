@@ -73,3 +73,9 @@ def run_database(spark: SparkSession, label: str) -> str:
     location = run_dir(spark, f"db-{label}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Read JSON objects with a repeated key as valid, keeping the last value
+    (as the schema-bound parser does), also when parsing into variants."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

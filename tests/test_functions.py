@@ -130,3 +130,20 @@ def test_sensor_steps_against_sequential_python(spark, sf001):
         for (d1, s1, v1, j1), (d2, s2, v2, j2) in zip(sorted(got[key]), sorted(rows)):
             assert abs(d1 - d2) < 1e-3 and abs(s1 - s2) < 1e-6 and j1 == j2
             assert (v1 is None) == (v2 is None) and (v1 is None or abs(v1 - v2) < 1e-6 * max(1.0, v2))
+
+
+def test_repeated_keys_in_inspection(spark):
+    from geofleet.functions.json import json_value, object_fields
+    from geofleet.operators.inspect import inspect_payloads
+    from geofleet.session import allow_repeated_json_keys
+
+    allow_repeated_json_keys(spark)
+    # Made-up payloads: a repeated key, trailing text, a bare number.
+    rows = [(b'{"b":1,"a":1,"a":"x"}',), (b'{"a":1} tail',), (b" 7 ",)]
+    df = spark.createDataFrame([("t", p, None) for (p,) in rows], "topic string, payload binary, received_at timestamp")
+    got = [(r["kind"], r["keys"]) for r in inspect_payloads(df).collect()]
+    assert got == [("object", ["a", "b"]), ("invalid", None), ("number", None)]
+    last = spark.createDataFrame([('{"a":1,"a":"x"}',)], "v string").select(
+        F.try_variant_get(object_fields(json_value("v"))["a"], "$", "string").alias("a")
+    )
+    assert last.first()["a"] == "x"
