@@ -146,7 +146,9 @@ def drop_table(spark: SparkSession, name: str) -> bool:
 
 
 def readings(spark: SparkSession, table: str) -> DataFrame:
-    """The stored readings: the eight columns plus ``day`` for partition pruning."""
+    """The stored readings: the eight columns plus ``day`` for partition pruning
+    (file listing refreshed, as streams write through sessions of their own)."""
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*STORED_COLUMNS, DAY)
 
 

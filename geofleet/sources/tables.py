@@ -16,7 +16,12 @@ def from_rows(spark: SparkSession, rows: list, columns: list[str]) -> DataFrame:
 
 
 def scan(spark: SparkSession, table: str, columns: tuple | None = None) -> DataFrame:
-    """Every row of a stored table, no predicate; optionally only some columns."""
+    """Every row of a stored table, no predicate; optionally only some columns.
+
+    The table's file listing is refreshed first: streams write through sessions
+    of their own, and a replayed batch replaces files this session may have listed.
+    """
+    spark.catalog.refreshTable(table)
     df = spark.table(table)
     return df.select(*columns) if columns else df
 

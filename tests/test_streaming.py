@@ -14,6 +14,7 @@ from geofleet.plans import streams as S
 from geofleet.plans import tiles as TL
 from geofleet.schema import STORED_COLUMNS, STORED_READING
 from geofleet.session import run_database, run_dir
+from geofleet.sources.tables import scan
 from geofleet.sinks.tables import create_readings_table, create_rejects_table
 from geofleet.streaming import state
 from geofleet.streaming.ingest import IngestWriter
@@ -117,3 +118,46 @@ def test_batch_ingest_rerun_with_same_id_replaces(spark, sf0001):
     assert _rows(spark.table(f"{db}.r")) == first
     ingest_batch(log, f"{db}.r", f"{db}.rj")
     assert spark.table(f"{db}.r").count() == 2 * sum(first.values())
+
+
+class _FailAfterReadings(IngestWriter):
+    """An ingest writer that dies after writing a batch's readings, before its rejects."""
+
+    def __call__(self, batch, batch_id):
+        from geofleet.operators.ingest import accepted, conform_readings
+        from geofleet.sinks.tables import replace_batch
+
+        rows = decoded_stream_of(batch, self.topic, self.keep)
+        replace_batch(accepted(conform_readings(rows, self.keep)), self.readings_table, self.write_id(batch.sparkSession, batch_id))
+        raise RuntimeError("executor lost after the first write")
+
+
+def decoded_stream_of(batch, topic, keep):
+    from geofleet.streaming.ingest import decoded_stream
+
+    return decoded_stream(batch, topic, keep)
+
+
+def test_batch_interrupted_midway_is_rewritten_not_added(spark, sf0001):
+    import pytest as _pytest
+
+    from geofleet.sources.log import LogSource, read_log_stream
+    from geofleet.streaming.ingest import start_ingest
+
+    db = run_database(spark, "crash_test")
+    readings, rejects = f"{db}.sensor_data", f"{db}.sensor_data_rejects"
+    create_readings_table(spark, readings)
+    create_rejects_table(spark, rejects)
+    checkpoint = run_dir(spark, "crash-checkpoint")
+    source = LogSource("parquet", path=sf0001, glob="sensor_log.parquet")
+    failing = _FailAfterReadings(readings, rejects, checkpoint, topic="sensor-data")
+    query = (
+        read_log_stream(spark, source).writeStream.foreachBatch(failing)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    with _pytest.raises(Exception):
+        finish(query)
+    assert scan(spark, readings).count() > 0 and scan(spark, rejects).count() == 0
+    finish(start_ingest(read_log_stream(spark, source), readings, rejects, checkpoint, "sensor-data", {"availableNow": True}))
+    assert _rows(scan(spark, readings, STORED_COLUMNS)) == _rows(ST.batch_ingest(spark, sf0001))
+    assert scan(spark, rejects).count() == ST.ingest_rejects(spark, sf0001).count()
