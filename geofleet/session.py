@@ -14,8 +14,9 @@ def build_session(app_name: str = "geofleet", master: str | None = None, conf: d
     """Create or reuse a session configured the way the jobs expect.
 
     Time is UTC throughout, adaptive query execution re-plans joins and
-    partition counts at run time (including skewed joins), and the web UI stays
-    off for batch runs.
+    partition counts at run time (including skewed joins), streaming state
+    (one row per sensor or tile) lives in RocksDB so it can outgrow executor
+    memory, and the web UI stays off for batch runs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +27,9 @@ def build_session(app_name: str = "geofleet", master: str | None = None, conf: d
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
     }
     settings.update(conf or {})
