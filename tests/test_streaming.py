@@ -161,3 +161,24 @@ def test_batch_interrupted_midway_is_rewritten_not_added(spark, sf0001):
     finish(start_ingest(read_log_stream(spark, source), readings, rejects, checkpoint, "sensor-data", {"availableNow": True}))
     assert _rows(scan(spark, readings, STORED_COLUMNS)) == _rows(ST.batch_ingest(spark, sf0001))
     assert scan(spark, rejects).count() == ST.ingest_rejects(spark, sf0001).count()
+
+
+def test_submitted_ingest_and_bridge_jobs(spark, sf0001):
+    from geofleet import submit
+    from geofleet.plans import messages as MS
+
+    db = run_database(spark, "submit_test")
+    table = f"{db}.sensor_data"
+    submit.main(
+        ["ingest", "--format", "parquet", "--path", sf0001, "--glob", "sensor_log.parquet", "--table", table,
+         "--checkpoint", run_dir(spark, "submit-ingest"), "--available-now"],
+        spark=spark,
+    )
+    assert _rows(scan(spark, table, STORED_COLUMNS)) == _rows(ST.batch_ingest(spark, sf0001))
+    out = run_dir(spark, "submit-bridge-out")
+    submit.main(
+        ["bridge", "--path", sf0001, "--option", "pathGlobFilter=device_messages.parquet", "--routes",
+         f"{sf0001}/topic_routes.parquet", "--output", out, "--checkpoint", run_dir(spark, "submit-bridge"), "--available-now"],
+        spark=spark,
+    )
+    assert _rows(spark.read.parquet(out)) == _rows(MS.bridge_device_messages(spark, sf0001))
