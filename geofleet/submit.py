@@ -17,6 +17,7 @@ hand is processed) and resumes from its checkpoint when submitted again.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 
@@ -92,4 +93,6 @@ def main(argv: list[str] | None = None, spark=None):
 
 
 if __name__ == "__main__":
+    # Run as a file from a checkout: make the package importable.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     main()
