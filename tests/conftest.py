@@ -61,3 +61,9 @@ def sf0001() -> str:
 def odd_dir() -> str:
     # The odd tables sit beside the scale-factor folders.
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def rules_dir(request) -> str:
+    """sf0.01, then the odd tables, for checks against plain-Python rules."""
+    return os.path.join(data_root(), request.param)

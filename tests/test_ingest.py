@@ -35,9 +35,8 @@ def _expected_rows(path):
     return acc, rej, times
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_batch_ingest_matches_rules(spark, folder, sf001, odd_dir):
-    data_dir = sf001 if folder == "sf0.01" else odd_dir
+def test_batch_ingest_matches_rules(spark, rules_dir):
+    data_dir = rules_dir
     acc, rej, times = _expected_rows(os.path.join(data_dir, "sensor_log.parquet"))
     got = Counter(norm(tuple(r)) for r in ST.batch_ingest(spark, data_dir).collect())
     assert got == acc
@@ -94,7 +93,7 @@ def test_decoding_edge_cases(spark):
     assert reasons[16] == "out_of_range" and reasons[17] == "bad_time" and reasons[18] is None
 
 
-def test_inspect_payloads_matches_rules(spark, sf001):
+def test_inspect_payloads_matches_rules(spark, rules_dir):
     import json
 
     import pyarrow.parquet as pq
@@ -111,30 +110,30 @@ def test_inspect_payloads_matches_rules(spark, sf001):
         k = kinds.get(type(v), "number")
         return k, (sorted(set(v)) if isinstance(v, dict) else None)
 
-    rows = pq.read_table(os.path.join(sf001, "device_messages.parquet")).to_pylist()
+    rows = pq.read_table(os.path.join(rules_dir, "device_messages.parquet")).to_pylist()
     want = Counter((r["topic"], *[norm(x) for x in kind_of(r["payload"])]) for r in rows)
-    got = Counter((r["topic"], r["kind"], norm(r["keys"])) for r in MS.inspect_payloads(spark, sf001).collect())
+    got = Counter((r["topic"], r["kind"], norm(r["keys"])) for r in MS.inspect_payloads(spark, rules_dir).collect())
     assert got == want
 
 
-def test_replay_log_text(spark, sf001):
+def test_replay_log_text(spark, rules_dir):
     import pyarrow.parquet as pq
 
-    rows = [r for r in pq.read_table(os.path.join(sf001, "sensor_log.parquet")).to_pylist() if r["topic"] == "sensor-data"]
+    rows = [r for r in pq.read_table(os.path.join(rules_dir, "sensor_log.parquet")).to_pylist() if r["topic"] == "sensor-data"]
 
     def txt(b):
         return None if b is None else b.decode("utf-8", "replace")
 
     want = Counter((r["partition"], r["offset"], txt(r["key"]), txt(r["value"])) for r in rows)
-    got = Counter((r["partition"], r["offset"], r["key"], r["value"]) for r in MS.replay_log(spark, sf001).collect())
+    got = Counter((r["partition"], r["offset"], r["key"], r["value"]) for r in MS.replay_log(spark, rules_dir).collect())
     assert got == want
 
 
-def test_late_arrivals_match_rules(spark, sf001):
+def test_late_arrivals_match_rules(spark, rules_dir):
     import datetime as dt
 
     want = {}
-    for r in brute.log_records(os.path.join(sf001, "sensor_log.parquet"), "sensor-data"):
+    for r in brute.log_records(os.path.join(rules_dir, "sensor_log.parquet"), "sensor-data"):
         t = brute.event_time(brute.decode(r["value"])["event_time"])
         if t is None:
             continue
@@ -142,20 +141,20 @@ def test_late_arrivals_match_rules(spark, sf001):
         lag = (broker - t).total_seconds()
         n, late, top = want.get(t.date(), (0, 0, None))
         want[t.date()] = (n + 1, late + (lag > 3600), lag if top is None else max(top, lag))
-    got = {r["day"]: (r["readings"], r["late"], r["max_lag_seconds"]) for r in MS.late_arrivals(spark, sf001).collect()}
+    got = {r["day"]: (r["readings"], r["late"], r["max_lag_seconds"]) for r in MS.late_arrivals(spark, rules_dir).collect()}
     assert set(got) == set(want)
     for day, (n, late, top) in want.items():
         assert got[day][:2] == (n, late) and abs(got[day][2] - top) < 1e-6
 
 
-def test_payload_field_profile_matches_rules(spark, sf001):
+def test_payload_field_profile_matches_rules(spark, rules_dir):
     import json
 
     import pyarrow.parquet as pq
 
     kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
     want = {}
-    for r in pq.read_table(os.path.join(sf001, "device_messages.parquet")).to_pylist():
+    for r in pq.read_table(os.path.join(rules_dir, "device_messages.parquet")).to_pylist():
         if r["payload"] is None:
             continue
         try:
@@ -167,17 +166,17 @@ def test_payload_field_profile_matches_rules(spark, sf001):
         for field, value in v.items():
             n, ks = want.get((r["topic"], field), (0, set()))
             want[(r["topic"], field)] = (n + 1, ks | {kinds.get(type(value), "number")})
-    got = {(r["topic"], r["field"]): (r["messages"], r["kinds"]) for r in MS.payload_field_profile(spark, sf001).collect()}
+    got = {(r["topic"], r["field"]): (r["messages"], r["kinds"]) for r in MS.payload_field_profile(spark, rules_dir).collect()}
     assert got == {k: (n, sorted(ks)) for k, (n, ks) in want.items()}
 
 
-def test_device_to_index_matches_rules(spark, sf001):
+def test_device_to_index_matches_rules(spark, rules_dir):
     import pyarrow.parquet as pq
 
-    routes = [r for r in pq.read_table(os.path.join(sf001, "topic_routes.parquet")).to_pylist() if r["target_topic"] == "sensor-data"]
+    routes = [r for r in pq.read_table(os.path.join(rules_dir, "topic_routes.parquet")).to_pylist() if r["target_topic"] == "sensor-data"]
     sources = {r["source_topic"] for r in routes}
     want = Counter()
-    for r in pq.read_table(os.path.join(sf001, "device_messages.parquet")).to_pylist():
+    for r in pq.read_table(os.path.join(rules_dir, "device_messages.parquet")).to_pylist():
         if r["topic"] not in sources:
             continue
         f = brute.decode(r["payload"])
@@ -187,5 +186,5 @@ def test_device_to_index_matches_rules(spark, sf001):
         geo = None if lat is None or lon is None else (lat, lon)
         row = (f["event_id"], brute.event_time(f["event_time"]), f["sensor_id"], f["sensor_name"], f["sensor_type"], _f32(lat), _f32(lon), geo)
         want[norm(row)] += 1
-    got = Counter(norm(tuple(r)) for r in ST.device_to_index(spark, sf001).collect())
+    got = Counter(norm(tuple(r)) for r in ST.device_to_index(spark, rules_dir).collect())
     assert got == want
