@@ -86,11 +86,11 @@ def batch_append(spark, data_dir) -> DataFrame:
 
 def describe_fields(spark, data_dir, index=P.READINGS_INDEX) -> DataFrame:
     """Describe the stored readings table field by field, following its mapping."""
-    mapping = TB.mapping_of(read_table(spark, data_dir, "field_mappings"), index)
+    positioned = TB.positioned_mapping_of(read_table(spark, data_dir, "field_mappings"), index)
     readings_table, _ = _tables(spark, "describe_fields")
-    TB.create_table(spark, readings_table, mapping)
+    TB.create_table(spark, readings_table, [(field, ftype) for _, field, ftype in positioned])
     TB.write_batch(read_table(spark, data_dir, "sensor_index"), readings_table)
-    return TB.describe_fields(spark, readings_table, mapping)
+    return TB.describe_fields(spark, readings_table, positioned)
 
 
 def index_setup(spark, data_dir) -> DataFrame:
@@ -100,11 +100,12 @@ def index_setup(spark, data_dir) -> DataFrame:
     indexes = [r["index_name"] for r in field_mappings.select("index_name").distinct().collect()]
     rows = []
     for index in sorted(indexes):
-        mapping = TB.mapping_of(field_mappings, index)
+        positioned = TB.positioned_mapping_of(field_mappings, index)
+        mapping = [(field, ftype) for _, field, ftype in positioned]
         name = TB.table_name(index)
         TB.create_table(spark, f"{db}.{name}", mapping)
         time_field = TB.create_view(spark, name, f"{db}.{name}", mapping)
-        for position, (field, ftype) in enumerate(mapping, start=1):
+        for position, field, ftype in positioned:
             rows.append(
                 (index, position, field, ftype, MAPPING_TYPES[ftype], True, ftype not in UNAGGREGATABLE_TYPES, field == time_field)
             )

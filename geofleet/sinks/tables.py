@@ -42,8 +42,8 @@ def table_name(index_name: str) -> str:
     return index_name.replace("-", "_")
 
 
-def mapping_of(field_mappings: DataFrame, index_name: str) -> list[tuple[str, str]]:
-    """(field, type) pairs of one index, in position order.
+def positioned_mapping_of(field_mappings: DataFrame, index_name: str) -> list[tuple[int, str, str]]:
+    """(position, field, type) of each field of one index, in position order.
 
     A mapping is configuration with one row per field, so it is brought to the
     driver to build the table's DDL.
@@ -55,7 +55,12 @@ def mapping_of(field_mappings: DataFrame, index_name: str) -> list[tuple[str, st
         .orderBy("position")
         .collect()
     )
-    return [(r["field_name"], r["field_type"]) for r in rows]
+    return [(r["position"], r["field_name"], r["field_type"]) for r in rows]
+
+
+def mapping_of(field_mappings: DataFrame, index_name: str) -> list[tuple[str, str]]:
+    """(field, type) pairs of one index, in position order."""
+    return [(field, ftype) for _, field, ftype in positioned_mapping_of(field_mappings, index_name)]
 
 
 def time_field_of(mapping: list[tuple[str, str]]) -> str | None:
@@ -152,13 +157,17 @@ def readings(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*STORED_COLUMNS, DAY)
 
 
-def describe_fields(spark: SparkSession, table: str, mapping: list[tuple[str, str]]) -> DataFrame:
+def describe_fields(spark: SparkSession, table: str, mapping: list[tuple]) -> DataFrame:
     """Each mapped field: position, name, mapping type, column type as lower-case
-    text, searchable (always) and aggregatable (not for analysed text)."""
+    text, searchable (always) and aggregatable (not for analysed text).
+
+    ``mapping`` holds (position, field, type), or (field, type) numbered from 1.
+    """
     types = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
+    positioned = [m if len(m) == 3 else (i + 1, *m) for i, m in enumerate(mapping)]
     rows = [
-        (i + 1, field, ftype, types[field], True, ftype not in UNAGGREGATABLE_TYPES)
-        for i, (field, ftype) in enumerate(mapping)
+        (position, field, ftype, types[field], True, ftype not in UNAGGREGATABLE_TYPES)
+        for position, field, ftype in positioned
     ]
     return spark.createDataFrame(
         rows,
