@@ -182,3 +182,24 @@ def test_submitted_ingest_and_bridge_jobs(spark, sf0001):
         spark=spark,
     )
     assert _rows(spark.read.parquet(out)) == _rows(MS.bridge_device_messages(spark, sf0001))
+
+
+def test_late_older_reading_does_not_replace_the_position(spark):
+    import datetime as dt
+
+    # Made-up readings of one sensor: the newest arrives first, an older one later.
+    def reading(event_id, minute, lat):
+        t = dt.datetime(2026, 3, 23, 12, minute)
+        return (event_id, t, "s1", "probe", "gps", float(lat), -81.5, (float(lat), -81.5))
+
+    landing, checkpoint, out = run_dir(spark, "late-landing"), run_dir(spark, "late-ck"), run_dir(spark, "late-state")
+    for step, rows in enumerate([[reading("e2", 30, 28.6)], [reading("e1", 10, 28.4)], [reading("e3", 45, 28.7)]]):
+        spark.createDataFrame(rows, STORED_READING).write.parquet(f"{landing}/step-{step}")
+        stream = spark.readStream.schema(STORED_READING).option("maxFilesPerTrigger", "1").parquet(f"{landing}/*")
+        query = state.start_changes(
+            state.live_positions(stream, "2026-03-22 00:00:00", "2026-03-29 00:00:00", (-82, 28, -81, 29)),
+            out, checkpoint, {"availableNow": True},
+        )
+        finish(query)
+        current = state.current_state(spark, out, ["sensor_id"], list(STORED_COLUMNS)).collect()
+        assert [r["event_id"] for r in current] == [["e2", "e2", "e3"][step]]
