@@ -77,9 +77,8 @@ def drop_table(spark, data_dir) -> DataFrame:
 def batch_append(spark, data_dir) -> DataFrame:
     """Append the readings twice to a table the first write creates."""
     readings_table, _ = _tables(spark, "batch_append")
-    readings = read_table(spark, data_dir, "sensor_index")
+    readings = read_table(spark, data_dir, "sensor_index").select(*STORED_COLUMNS)
     for _ in range(2):
-        TB.create_readings_table(spark, readings_table)
         TB.write_batch(readings, readings_table)
     return scan(spark, readings_table, STORED_COLUMNS)
 

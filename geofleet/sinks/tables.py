@@ -117,11 +117,34 @@ def _storage_frame(df: DataFrame, table: str, write_id: str) -> DataFrame:
     return df.select(*out)
 
 
+def create_table_like(df: DataFrame, name: str) -> bool:
+    """Create an empty table with the DataFrame's columns unless it exists.
+
+    It is partitioned by ``day`` of its first timestamp column (when it has one)
+    and by ``write_id``, like the mapped tables. Returns True when created.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        return False
+    cols = [f"{_q(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields]
+    has_time = any(f.dataType.simpleString() == "timestamp" for f in df.schema.fields)
+    parts = [DAY, WRITE_ID] if has_time else [WRITE_ID]
+    if has_time:
+        cols.append(f"{DAY} date")
+    cols.append(f"{WRITE_ID} string")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet PARTITIONED BY ({', '.join(parts)})"
+    )
+    return True
+
+
 def write_batch(df: DataFrame, table: str, write_id: str | None = None) -> str:
     """Append a DataFrame to a typed table as one new batch; returns its write id.
 
+    The table is created from the DataFrame's columns when it does not exist.
     Nothing already stored is replaced, merged or deduplicated.
     """
+    create_table_like(df, table)
     write_id = write_id or uuid.uuid4().hex
     _storage_frame(df, table, write_id).write.insertInto(table, overwrite=False)
     return write_id
