@@ -21,20 +21,21 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> list[StreamingQuery]:
-    """Wait until every query ends; the first failure stops the others and is raised."""
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> list[StreamingQuery]:
+    """Wait until every one of these queries ends; the first failure stops the
+    others and is raised. Only these queries are watched, not others of the session."""
     pending = list(queries)
     while pending:
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
         for q in list(pending):
-            if not q.isActive:
-                pending.remove(q)
-                error = q.exception()
-                if error is not None:
-                    for other in pending:
+            try:
+                done = q.awaitTermination(poll_seconds)
+            except Exception as error:
+                for other in pending:
+                    if other is not q:
                         other.stop()
-                    raise RuntimeError(f"streaming query {q.name or q.id} failed: {error}")
+                raise RuntimeError(f"streaming query {q.name or q.id} failed: {error}") from error
+            if done:
+                pending.remove(q)
     return queries
 
 

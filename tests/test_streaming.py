@@ -203,3 +203,20 @@ def test_late_older_reading_does_not_replace_the_position(spark):
         finish(query)
         current = state.current_state(spark, out, ["sensor_id"], list(STORED_COLUMNS)).collect()
         assert [r["event_id"] for r in current] == [["e2", "e2", "e3"][step]]
+
+
+def test_await_all_ignores_other_failed_queries(spark, sf0001):
+    from geofleet.streaming.runner import await_all, start_debug_sink
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up failure of an unrelated query")
+
+    source = spark.readStream.schema(STORED_READING).parquet(sf0001 + "/sensor_index*")
+    broken = source.writeStream.foreachBatch(fail).option("checkpointLocation", run_dir(spark, "broken")).trigger(availableNow=True).start()
+    try:
+        broken.awaitTermination()
+    except Exception:
+        pass
+    mine = start_debug_sink(source, "await_all_probe", "memory", "append", run_dir(spark, "mine"), {"availableNow": True})
+    await_all(spark, [mine])
+    assert spark.table("await_all_probe").count() == spark.read.parquet(sf0001 + "/sensor_index.parquet").count()
