@@ -153,12 +153,22 @@ def write_batch(df: DataFrame, table: str, write_id: str | None = None) -> str:
 def replace_batch(df: DataFrame, table: str, write_id: str) -> None:
     """Write a batch so that writing the same ``write_id`` again replaces it.
 
-    Dynamic partition overwrite touches only the partitions this batch writes;
-    it is set on the DataFrame's own session (a stream's batch session is a
-    copy, so the setting stays inside the stream).
+    Dynamic partition overwrite touches only the partitions this batch writes.
+    It is switched on for this write on the DataFrame's own session and the
+    session's previous setting is put back afterwards.
     """
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    _storage_frame(df, table, write_id).write.insertInto(table, overwrite=True)
+    create_table_like(df, table)
+    conf = df.sparkSession.conf
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = conf.get(key, None)
+    conf.set(key, "dynamic")
+    try:
+        _storage_frame(df, table, write_id).write.insertInto(table, overwrite=True)
+    finally:
+        if previous is None:
+            conf.unset(key)
+        else:
+            conf.set(key, previous)
 
 
 def clear_table(spark: SparkSession, name: str) -> None:
