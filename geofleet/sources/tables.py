@@ -35,7 +35,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     parallelism) the rows are dealt round-robin to that many partitions; a large
     input already arrives in many splits and is returned unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to partition counts keep the input as it is.
+        return df
+    return df.repartition(target) if current < target else df
