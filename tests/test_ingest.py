@@ -6,7 +6,6 @@ import os
 import struct
 from collections import Counter
 
-
 from geofleet.operators.ingest import accepted, conform_readings, decode_readings, rejected
 from geofleet.plans import messages as MS
 from geofleet.plans import store as ST
