@@ -147,3 +147,14 @@ def test_repeated_keys_in_inspection(spark):
         F.try_variant_get(object_fields(json_value("v"))["a"], "$", "string").alias("a")
     )
     assert last.first()["a"] == "x"
+
+
+def test_track_sums_do_not_depend_on_chunk_size(spark, sf001):
+    import os
+
+    from geofleet.operators.tracks import reconstruct_tracks
+    from tests.helpers import spark_rows
+
+    moves = spark.read.parquet(os.path.join(sf001, "sensor_moves.parquet"))
+    origins = spark.read.parquet(os.path.join(sf001, "sensor_origins.parquet"))
+    assert spark_rows(reconstruct_tracks(moves, origins, chunk=8), 12) == spark_rows(reconstruct_tracks(moves, origins), 12)
