@@ -158,3 +158,45 @@ def test_track_sums_do_not_depend_on_chunk_size(spark, sf001):
     moves = spark.read.parquet(os.path.join(sf001, "sensor_moves.parquet"))
     origins = spark.read.parquet(os.path.join(sf001, "sensor_origins.parquet"))
     assert spark_rows(reconstruct_tracks(moves, origins, chunk=8), 12) == spark_rows(reconstruct_tracks(moves, origins), 12)
+
+
+def _readings(spark, rows):
+    from geofleet.schema import STORED_READING
+
+    return spark.createDataFrame(rows, STORED_READING)
+
+
+def test_range_edges_are_kept(spark):
+    from geofleet.operators.filters import in_time_range, in_viewport
+
+    # Made-up readings at the exact start, the exact end, and just outside.
+    def at(event_id, t, lat, lon):
+        return (event_id, t, "s1", "n", "gps", lat, lon, (lat, lon))
+
+    rows = [
+        at("start", dt.datetime(2026, 3, 22, 0, 0), 28.0, -82.0),
+        at("end", dt.datetime(2026, 3, 29, 0, 0), 29.0, -81.0),
+        at("before", dt.datetime(2026, 3, 21, 23, 59, 59, 999000), 28.5, -81.5),
+        at("after", dt.datetime(2026, 3, 29, 0, 0, 0, 1000), 28.5, -81.5),
+    ]
+    df = _readings(spark, rows)
+    kept = in_viewport(in_time_range(df, "2026-03-22 00:00:00", "2026-03-29 00:00:00"), (-82, 28, -81, 29))
+    assert sorted(r["event_id"] for r in kept.collect()) == ["end", "start"]
+
+
+def test_empty_input(spark):
+    from geofleet.operators.aggregates import data_bounds, hit_count, view_totals
+    from geofleet.operators.ranking import latest_positions
+
+    empty = _readings(spark, [])
+    assert latest_positions(empty, "2026-03-22", "2026-03-29", (-82, 28, -81, 29)).count() == 0
+    assert [tuple(r) for r in data_bounds(empty).collect()] == [(None, None, None, None)]
+    assert [tuple(r) for r in view_totals(empty).collect()] == [(0, 0)]
+    assert [tuple(r) for r in hit_count(empty).collect()] == [(0,)]
+
+
+def test_whole_tokens_only(spark):
+    # Made-up sensor name.
+    df = spark.createDataFrame([("Test350 North-Gate",)], "n string")
+    for query, hit in (("test350", True), ("GATE", True), ("test", False), ("north-gate", True), ("350", False)):
+        assert df.select(match_any_token("n", query).alias("m")).first()["m"] is hit, query
