@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from geofleet.plans import map as M
 from geofleet.plans import messages as MS
@@ -84,3 +85,23 @@ def test_top_n_is_limited_before_the_shuffle(spark, job, sf0001):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     # One limit under the shuffle (per task) and one above it (per group).
     assert plan.count("WindowGroupLimit") >= 2 and "Exchange" in plan.split("WindowGroupLimit")[1]
+
+
+def test_requests_on_a_stored_table_match_the_parquet_answer(spark, sf0001):
+    from geofleet.operators.requests import answer_requests, data_days
+    from geofleet.plans.requests import answer_view_requests
+    from geofleet.session import run_database
+    from geofleet.sinks import tables as TB
+    from tests.helpers import spark_rows
+
+    table = f"{run_database(spark, 'stored_requests')}.sensor_data"
+    TB.write_batch(spark.read.parquet(f"{sf0001}/sensor_index.parquet"), table)
+    stored = TB.readings(spark, table)
+    formatted = stored.agg(F.min("day"))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert "ReadSchema: struct<>" in formatted
+    lo, hi = data_days(stored)
+    assert lo is not None and hi > lo
+    requests = spark.read.parquet(f"{sf0001}/view_requests.parquet")
+    assert spark_rows(answer_requests(requests, stored)) == spark_rows(answer_view_requests(spark, sf0001))
