@@ -200,3 +200,20 @@ def test_whole_tokens_only(spark):
     df = spark.createDataFrame([("Test350 North-Gate",)], "n string")
     for query, hit in (("test350", True), ("GATE", True), ("test", False), ("north-gate", True), ("350", False)):
         assert df.select(match_any_token("n", query).alias("m")).first()["m"] is hit, query
+
+
+def test_literal_rows_and_views_with_a_time_field(spark):
+    from geofleet.session import run_database
+    from geofleet.sinks import tables as TB
+    from geofleet.sources.tables import from_rows, scan
+
+    # Made-up names, as literal rows with inferred types.
+    people = from_rows(spark, [("Ada", "Lovelace"), ("Alan", "Turing"), ("Grace", "Hopper")], ["FirstName", "LastName"])
+    assert people.count() == 3 and dict(people.dtypes) == {"FirstName": "string", "LastName": "string"}
+    table = f"{run_database(spark, 'views')}.sensor_data"
+    TB.create_readings_table(spark, table)
+    assert TB.create_view(spark, "sensor_data_view", table, TB.READINGS_MAPPING) == "event_time"
+    fields = {f.name: f.metadata for f in spark.table("sensor_data_view").schema.fields}
+    assert fields["event_time"] == {"time_field": True} and fields["event_id"] == {}
+    assert scan(spark, table).count() == 0
+    assert TB.drop_table(spark, table) is True and TB.drop_table(spark, table) is False

@@ -220,3 +220,15 @@ def test_await_all_ignores_other_failed_queries(spark, sf0001):
     mine = start_debug_sink(source, "await_all_probe", "memory", "append", run_dir(spark, "mine"), {"availableNow": True})
     await_all(spark, [mine])
     assert spark.table("await_all_probe").count() == spark.read.parquet(sf0001 + "/sensor_index.parquet").count()
+
+
+def test_console_debug_sink_shows_every_record(spark, sf0001):
+    from geofleet.sources.log import LogSource, read_log_stream
+    from geofleet.streaming.runner import start_debug_sink
+
+    records = read_log_stream(spark, LogSource("parquet", path=sf0001, glob="sensor_log.parquet"), topics=["sensor-data"])
+    query = finish(start_debug_sink(records.select("topic", "partition", "offset"), "console_probe", "console", "append",
+                                    run_dir(spark, "console"), {"availableNow": True}))
+    # The rows are printed by the JVM; the query's progress says how many it showed.
+    shown = sum(p["numInputRows"] for p in query.recentProgress)
+    assert shown == spark.read.parquet(f"{sf0001}/sensor_log.parquet").where("topic = 'sensor-data'").count()
