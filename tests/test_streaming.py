@@ -229,6 +229,6 @@ def test_console_debug_sink_shows_every_record(spark, sf0001):
     records = read_log_stream(spark, LogSource("parquet", path=sf0001, glob="sensor_log.parquet"), topics=["sensor-data"])
     query = finish(start_debug_sink(records.select("topic", "partition", "offset"), "console_probe", "console", "append",
                                     run_dir(spark, "console"), {"availableNow": True}))
-    # The rows are printed by the JVM; the query's progress says how many it showed.
-    shown = sum(p["numInputRows"] for p in query.recentProgress)
-    assert shown == spark.read.parquet(f"{sf0001}/sensor_log.parquet").where("topic = 'sensor-data'").count()
+    # The rows are printed by the JVM; the query's progress says how many records it read.
+    read = sum(p["numInputRows"] for p in query.recentProgress)
+    assert read == spark.read.parquet(f"{sf0001}/sensor_log.parquet").count()
