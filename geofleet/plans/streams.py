@@ -17,8 +17,8 @@ from geofleet.schema import LOG_RECORD, STORED_COLUMNS, STORED_READING
 from geofleet.session import ensure_utc, run_dir
 from geofleet.sources.log import LogSource, read_log_stream
 from geofleet.sources.tables import scan
-from geofleet.streaming.ingest import start_fan_out, start_ingest
-from geofleet.streaming.runner import await_all, finish, start_debug_sink
+from geofleet.streaming.ingest import DEBUG_READING, start_fan_out, start_ingest
+from geofleet.streaming.runner import await_all, finish, read_debug_sink, start_debug_sink
 from geofleet.streaming.search_index import SEARCH_INDEX_FORMAT, connector_available, start_search_index_sink
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -44,28 +44,29 @@ def ingest_fan_out(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
     ensure_utc(spark)
     readings_table, rejects_table = _tables(spark, "ingest_fan_out")
     records = read_log_stream(spark, log_source(data_dir))
-    debug_name = f"decoded_{uuid.uuid4().hex[:10]}"
+    debug_path = run_dir(spark, "fan-out-debug-out")
     queries = start_fan_out(
         records,
         readings_table,
         rejects_table,
         store_checkpoint=run_dir(spark, "fan-out-store"),
-        debug_name=debug_name,
+        debug_name=f"decoded_{uuid.uuid4().hex[:10]}",
         debug_checkpoint=run_dir(spark, "fan-out-debug"),
-        debug_format="memory",
+        debug_format="parquet",
         topic=topic,
         trigger=AVAILABLE_NOW,
+        debug_path=debug_path,
     )
     await_all(spark, queries)
-    return spark.table(debug_name)
+    return read_debug_sink(spark, debug_path, DEBUG_READING)
 
 
 def raw_log_console(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
     """Raw records of one topic streamed to a debug sink, unchanged."""
     records = read_log_stream(spark, log_source(data_dir), topics=[topic])
-    name = f"raw_log_{uuid.uuid4().hex[:10]}"
-    finish(start_debug_sink(records, name, "memory", "append", run_dir(spark, "raw-log"), AVAILABLE_NOW))
-    return spark.table(name).select(*[f.name for f in LOG_RECORD.fields])
+    name, path = f"raw_log_{uuid.uuid4().hex[:10]}", run_dir(spark, "raw-log-out")
+    finish(start_debug_sink(records, name, "parquet", "append", run_dir(spark, "raw-log"), AVAILABLE_NOW, path))
+    return read_debug_sink(spark, path, LOG_RECORD)
 
 
 def search_index_sink(spark, data_dir, topic=P.READINGS_TOPIC, nodes: str | None = None) -> DataFrame:

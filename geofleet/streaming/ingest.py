@@ -30,6 +30,10 @@ from geofleet.streaming.runner import apply_trigger, query_id_of, start_debug_si
 KEEP = ("partition", "offset")
 
 
+# What the debug sink of the fan-out receives: the decoded fields and the 'lat,lon' text.
+DEBUG_READING = "event_id string, event_time string, sensor_id string, sensor_name string, sensor_type string, latitude double, longitude double, geolocation string"
+
+
 def decoded_stream(records: DataFrame, topic: str, keep: tuple = KEEP) -> DataFrame:
     """Records of one topic decoded into the seven reading fields (no validation yet)."""
     return decode_readings(records.where(records["topic"] == topic), "value", keep)
@@ -144,6 +148,7 @@ def start_fan_out(
     debug_format: str = "console",
     topic: str = "sensor-data",
     trigger: dict | None = None,
+    debug_path: str | None = None,
 ) -> list[StreamingQuery]:
     """One decoded stream feeding a debug sink and the store sink.
 
@@ -156,7 +161,7 @@ def start_fan_out(
     create_rejects_table(spark, rejects_table)
     decoded = decoded_stream(records, topic)
     debug = with_geolocation_text(decoded).select(*READING_FIELDS, "geolocation")
-    debug_query = start_debug_sink(debug, debug_name, debug_format, "append", debug_checkpoint, trigger)
+    debug_query = start_debug_sink(debug, debug_name, debug_format, "append", debug_checkpoint, trigger, debug_path)
     store = decoded.writeStream.foreachBatch(IngestWriter(readings_table, rejects_table, store_checkpoint))
     store_query = apply_trigger(store.option("checkpointLocation", store_checkpoint), trigger).start()
     return [debug_query, store_query]

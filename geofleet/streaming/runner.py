@@ -44,12 +44,29 @@ def query_id_of(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.json(f"{checkpoint}/metadata").first()["id"]
 
 
-def start_debug_sink(stream: DataFrame, name: str, fmt: str = "console", mode: str = "append", checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Show every micro-batch: ``console`` prints it, ``memory`` keeps it in a
-    table named ``name`` for inspection."""
+def start_debug_sink(
+    stream: DataFrame,
+    name: str,
+    fmt: str = "console",
+    mode: str = "append",
+    checkpoint: str | None = None,
+    trigger: dict | None = None,
+    path: str | None = None,
+) -> StreamingQuery:
+    """Show every micro-batch: ``console`` prints it; ``memory`` keeps it in a
+    table named ``name`` in the driver (small streams only); a file format such
+    as ``parquet`` writes it under ``path`` on the cluster, exactly once per
+    batch, for reading back with ``read_debug_sink``."""
     writer = stream.writeStream.format(fmt).outputMode(mode).queryName(name)
     if fmt == "console":
         writer = writer.option("truncate", "false")
+    elif fmt != "memory":
+        writer = writer.option("path", path)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
+
+
+def read_debug_sink(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """What a file debug sink received: only batches its commit log lists."""
+    return spark.read.format(fmt).schema(schema).load(path)
