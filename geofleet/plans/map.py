@@ -11,24 +11,25 @@ from geofleet.session import ensure_utc
 from geofleet.sources.tables import read_table
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings table of a data folder, in a UTC session."""
     ensure_utc(spark)
     return read_table(spark, data_dir, "sensor_index")
 
 
 def map_refresh(spark, data_dir, start=P.VIEW_START, end=P.VIEW_END, bounds=P.VIEW_BOUNDS) -> DataFrame:
     """Latest position of each sensor in the time range and viewport (one map refresh)."""
-    return ranking.latest_positions(_readings(spark, data_dir), start, end, bounds)
+    return ranking.latest_positions(stored_readings(spark, data_dir), start, end, bounds)
 
 
 def time_range_filter(spark, data_dir, start=P.VIEW_START, end=P.VIEW_END) -> DataFrame:
     """Readings with event_time in [start, end]."""
-    return filters.in_time_range(_readings(spark, data_dir), start, end).select(*STORED_COLUMNS)
+    return filters.in_time_range(stored_readings(spark, data_dir), start, end).select(*STORED_COLUMNS)
 
 
 def viewport_filter(spark, data_dir, bounds=P.PACIFIC_BOUNDS) -> DataFrame:
     """Readings whose point lies in the viewport (here one crossing the antimeridian)."""
-    return filters.in_viewport(_readings(spark, data_dir), bounds).select(*STORED_COLUMNS)
+    return filters.in_viewport(stored_readings(spark, data_dir), bounds).select(*STORED_COLUMNS)
 
 
 def field_filter(spark, data_dir) -> DataFrame:
@@ -39,16 +40,16 @@ def field_filter(spark, data_dir) -> DataFrame:
         filters.exists("sensor_name"),
         filters.negate(filters.keyword_is("sensor_id", "888")),
     )
-    return filters.where_fields(_readings(spark, data_dir), predicate).select(*STORED_COLUMNS)
+    return filters.where_fields(stored_readings(spark, data_dir), predicate).select(*STORED_COLUMNS)
 
 
 def text_match(spark, data_dir, query=P.SEARCH_TEXT) -> DataFrame:
     """Readings whose sensor name shares a token with the search text."""
-    return filters.match_text(_readings(spark, data_dir), "sensor_name", query).select(*STORED_COLUMNS)
+    return filters.match_text(stored_readings(spark, data_dir), "sensor_name", query).select(*STORED_COLUMNS)
 
 
 def _in_view(spark, data_dir, start, end, bounds) -> DataFrame:
-    return filters.in_view(_readings(spark, data_dir), start, end, bounds)
+    return filters.in_view(stored_readings(spark, data_dir), start, end, bounds)
 
 
 def readings_in_view(spark, data_dir, start=P.VIEW_START, end=P.VIEW_END, bounds=P.VIEW_BOUNDS) -> DataFrame:
@@ -68,18 +69,18 @@ def sensors_in_view(spark, data_dir, start=P.VIEW_START, end=P.VIEW_END, bounds=
 
 def data_bounds(spark, data_dir, start=P.VIEW_START, end=P.VIEW_END) -> DataFrame:
     """Bounding box of the points in the time range."""
-    in_range = filters.in_time_range(_readings(spark, data_dir), start, end)
+    in_range = filters.in_time_range(stored_readings(spark, data_dir), start, end)
     return aggregates.data_bounds(in_range.where("geolocation IS NOT NULL"))
 
 
 def search_page(spark, data_dir, size=P.PAGE_SIZE) -> DataFrame:
     """First page of a bare search, newest first."""
-    return ranking.search_page(_readings(spark, data_dir), size)
+    return ranking.search_page(stored_readings(spark, data_dir), size)
 
 
 def hit_count(spark, data_dir) -> DataFrame:
     """Number of stored readings a bare search reports."""
-    return aggregates.hit_count(_readings(spark, data_dir))
+    return aggregates.hit_count(stored_readings(spark, data_dir))
 
 
 def latest_positions_text(
@@ -87,23 +88,23 @@ def latest_positions_text(
 ) -> DataFrame:
     """Latest position per sensor in view, limited by search text and sensor_type = 'gps'."""
     return ranking.latest_positions(
-        _readings(spark, data_dir), start, end, bounds, filters.keyword_is("sensor_type", "gps"), query
+        stored_readings(spark, data_dir), start, end, bounds, filters.keyword_is("sensor_type", "gps"), query
     )
 
 
 def recent_readings(spark, data_dir, n=P.RECENT_PER_SENSOR) -> DataFrame:
     """The n newest readings of every sensor, ranked from 1."""
-    return ranking.recent_readings(_readings(spark, data_dir), n)
+    return ranking.recent_readings(stored_readings(spark, data_dir), n)
 
 
 def duplicate_event_ids(spark, data_dir) -> DataFrame:
     """Event ids stored more than once, with row and distinct-row counts."""
-    return aggregates.duplicate_event_ids(_readings(spark, data_dir))
+    return aggregates.duplicate_event_ids(stored_readings(spark, data_dir))
 
 
 def approx_sensor_count(spark, data_dir) -> DataFrame:
     """Approximate distinct sensors reporting on each UTC day."""
-    return aggregates.daily_sensor_estimates(_readings(spark, data_dir))
+    return aggregates.daily_sensor_estimates(stored_readings(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------

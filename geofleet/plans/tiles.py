@@ -8,53 +8,53 @@ from pyspark.sql import functions as F
 from geofleet.functions.geo import geo_wkt as wkt_of
 from geofleet.operators import filters, tiles
 from geofleet.plans import params as P
-from geofleet.plans.map import _readings
+from geofleet.plans.map import stored_readings
 from geofleet.sources.tables import spread
 
 
 def geo_wkt(spark, data_dir) -> DataFrame:
     """Every stored point as well-known text 'POINT (lon lat)'."""
-    r = spread(_readings(spark, data_dir))
+    r = spread(stored_readings(spark, data_dir))
     return r.select("event_id", "geolocation", wkt_of("geolocation").alias("wkt"))
 
 
 def geo_tile(spark, data_dir, zoom=P.WKT_TILE_ZOOM) -> DataFrame:
     """Map tile of every stored point at one zoom."""
-    return tiles.with_tile(_readings(spark, data_dir), zoom).select("event_id", "geolocation", "z", "x", "y")
+    return tiles.with_tile(stored_readings(spark, data_dir), zoom).select("event_id", "geolocation", "z", "x", "y")
 
 
 def tile_counts(spark, data_dir, zoom=P.HISTORY_ZOOM) -> DataFrame:
     """Readings per occupied tile at one zoom, over the whole table."""
-    return tiles.tile_counts(_readings(spark, data_dir), zoom)
+    return tiles.tile_counts(stored_readings(spark, data_dir), zoom)
 
 
 def tile_pyramid_counts(spark, data_dir, max_zoom=P.PYRAMID_MAX_ZOOM) -> DataFrame:
     """Readings per occupied tile at every zoom from 0 to max_zoom."""
-    return tiles.tile_pyramid(_readings(spark, data_dir), max_zoom)
+    return tiles.tile_pyramid(stored_readings(spark, data_dir), max_zoom)
 
 
 def points_by_tile(
     spark, data_dir, start=P.VIEW_START, end=P.VIEW_END, bounds=P.VIEW_BOUNDS, zoom=P.HISTORY_ZOOM, cap=P.HISTORY_CAP
 ) -> DataFrame:
     """History layer: the newest ``cap`` readings in view per tile."""
-    passing = filters.in_view(_readings(spark, data_dir), start, end, bounds).where(F.col("event_time").isNotNull())
+    passing = filters.in_view(stored_readings(spark, data_dir), start, end, bounds).where(F.col("event_time").isNotNull())
     return tiles.points_by_tile(passing, zoom, cap)
 
 
 def tile_history_by_hour(spark, data_dir, start=P.VIEW_START, end=P.VIEW_END, zoom=P.HISTORY_ZOOM) -> DataFrame:
     """Readings per occupied tile and hour in the time range, for the history layer's time slider."""
-    in_range = filters.in_time_range(_readings(spark, data_dir), start, end)
+    in_range = filters.in_time_range(stored_readings(spark, data_dir), start, end)
     return tiles.tile_counts_by_hour(in_range, zoom)
 
 
 def latest_positions_by_tile(spark, data_dir, zoom=P.FLEET_ZOOM) -> DataFrame:
     """Sensors per tile by their newest known position."""
-    return tiles.latest_positions_by_tile(_readings(spark, data_dir), zoom)
+    return tiles.latest_positions_by_tile(stored_readings(spark, data_dir), zoom)
 
 
 def approx_tile_sensor_counts(spark, data_dir, zoom=P.HISTORY_ZOOM) -> DataFrame:
     """Approximate distinct sensors per occupied tile."""
-    return tiles.tile_sensor_estimates(_readings(spark, data_dir), zoom)
+    return tiles.tile_sensor_estimates(stored_readings(spark, data_dir), zoom)
 
 
 # ---------------------------------------------------------------------------
