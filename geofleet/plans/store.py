@@ -14,7 +14,8 @@ from geofleet.sources.tables import read_table, scan, spread
 from geofleet.streaming.ingest import ingest_batch
 
 
-def _tables(spark, label: str) -> tuple[str, str]:
+def run_tables(spark, label: str) -> tuple[str, str]:
+    """Names of a readings table and its quarantine in a database of their own for this run."""
     db = run_database(spark, label)
     name = TB.table_name(P.READINGS_INDEX)
     return f"{db}.{name}", f"{db}.{name}_rejects"
@@ -23,7 +24,7 @@ def _tables(spark, label: str) -> tuple[str, str]:
 def batch_ingest(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
     """Decode, validate and append every logged reading to a new typed table."""
     ensure_utc(spark)
-    readings_table, rejects_table = _tables(spark, "batch_ingest")
+    readings_table, rejects_table = run_tables(spark, "batch_ingest")
     ingest_batch(spread(read_table(spark, data_dir, "sensor_log")), readings_table, rejects_table, topic)
     return scan(spark, readings_table, STORED_COLUMNS)
 
@@ -31,7 +32,7 @@ def batch_ingest(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
 def ingest_rejects(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
     """The quarantine written beside the readings table by a batch ingest."""
     ensure_utc(spark)
-    readings_table, rejects_table = _tables(spark, "ingest_rejects")
+    readings_table, rejects_table = run_tables(spark, "ingest_rejects")
     ingest_batch(spread(read_table(spark, data_dir, "sensor_log")), readings_table, rejects_table, topic)
     return scan(spark, rejects_table, ("partition", "offset", "value", "reason"))
 
@@ -42,13 +43,13 @@ def device_to_index(spark, data_dir, target_topic=P.READINGS_TOPIC) -> DataFrame
     messages = spread(read_table(spark, data_dir, "device_messages"))
     routes = read_table(spark, data_dir, "topic_routes").where(F.col("target_topic") == F.lit(target_topic))
     records = routing.route_topics(messages, routes)
-    readings_table, rejects_table = _tables(spark, "device_to_index")
+    readings_table, rejects_table = run_tables(spark, "device_to_index")
     ingest_batch(records, readings_table, rejects_table, target_topic)
     return scan(spark, readings_table, STORED_COLUMNS)
 
 
 def _stored_index(spark, data_dir, label: str) -> str:
-    readings_table, _ = _tables(spark, label)
+    readings_table, _ = run_tables(spark, label)
     TB.create_readings_table(spark, readings_table)
     TB.write_batch(read_table(spark, data_dir, "sensor_index"), readings_table)
     return readings_table
@@ -76,7 +77,7 @@ def drop_table(spark, data_dir) -> DataFrame:
 
 def batch_append(spark, data_dir) -> DataFrame:
     """Append the readings twice to a table the first write creates."""
-    readings_table, _ = _tables(spark, "batch_append")
+    readings_table, _ = run_tables(spark, "batch_append")
     readings = read_table(spark, data_dir, "sensor_index").select(*STORED_COLUMNS)
     for _ in range(2):
         TB.write_batch(readings, readings_table)
@@ -86,7 +87,7 @@ def batch_append(spark, data_dir) -> DataFrame:
 def describe_fields(spark, data_dir, index=P.READINGS_INDEX) -> DataFrame:
     """Describe the stored readings table field by field, following its mapping."""
     positioned = TB.positioned_mapping_of(read_table(spark, data_dir, "field_mappings"), index)
-    readings_table, _ = _tables(spark, "describe_fields")
+    readings_table, _ = run_tables(spark, "describe_fields")
     TB.create_table(spark, readings_table, [(field, ftype) for _, field, ftype in positioned])
     TB.write_batch(read_table(spark, data_dir, "sensor_index"), readings_table)
     return TB.describe_fields(spark, readings_table, positioned)

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from geofleet.plans import params as P
-from geofleet.plans.store import _tables
+from geofleet.plans.store import run_tables
 from geofleet.schema import LOG_RECORD, STORED_COLUMNS, STORED_READING
 from geofleet.session import ensure_utc, run_dir
 from geofleet.sources.log import LogSource, read_log_stream
@@ -32,7 +32,7 @@ def log_source(data_dir: str) -> LogSource:
 def stream_ingest(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
     """Ingest the log as a stream into a typed table; returns the stored rows."""
     ensure_utc(spark)
-    readings_table, rejects_table = _tables(spark, "stream_ingest")
+    readings_table, rejects_table = run_tables(spark, "stream_ingest")
     records = read_log_stream(spark, log_source(data_dir))
     checkpoint = run_dir(spark, "ingest-checkpoint")
     finish(start_ingest(records, readings_table, rejects_table, checkpoint, topic, AVAILABLE_NOW))
@@ -42,7 +42,7 @@ def stream_ingest(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
 def ingest_fan_out(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
     """One decoded stream into a debug sink and the store; returns what the debug sink got."""
     ensure_utc(spark)
-    readings_table, rejects_table = _tables(spark, "ingest_fan_out")
+    readings_table, rejects_table = run_tables(spark, "ingest_fan_out")
     records = read_log_stream(spark, log_source(data_dir))
     debug_path = run_dir(spark, "fan-out-debug-out")
     queries = start_fan_out(
