@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from geofleet.operators.ingest import decode_readings
@@ -139,8 +140,6 @@ def decoded_stream_of(batch, topic, keep):
 
 
 def test_batch_interrupted_midway_is_rewritten_not_added(spark, sf0001):
-    import pytest as _pytest
-
     from geofleet.sources.log import LogSource, read_log_stream
     from geofleet.streaming.ingest import start_ingest
 
@@ -155,7 +154,7 @@ def test_batch_interrupted_midway_is_rewritten_not_added(spark, sf0001):
         read_log_stream(spark, source).writeStream.foreachBatch(failing)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
-    with _pytest.raises(Exception):
+    with pytest.raises(Exception):
         finish(query)
     assert scan(spark, readings).count() > 0 and scan(spark, rejects).count() == 0
     finish(start_ingest(read_log_stream(spark, source), readings, rejects, checkpoint, "sensor-data", {"availableNow": True}))
