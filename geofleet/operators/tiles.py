@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geofleet.functions.geo import tile_x, tile_y
-from geofleet.operators.aggregates import SKETCH_RSD
 from geofleet.operators.ranking import newest_first, top_hits
 
 
@@ -74,10 +73,17 @@ def latest_positions_by_tile(readings: DataFrame, zoom: int) -> DataFrame:
     return with_tile(newest, zoom).groupBy("z", "x", "y").agg(F.count(F.lit(1)).alias("sensors"))
 
 
-def tile_sensor_estimates(readings: DataFrame, zoom: int, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Approximate distinct sensors per occupied tile (HyperLogLog++); tiles are exact."""
+def tile_sensor_estimates(readings: DataFrame, zoom: int) -> DataFrame:
+    """Distinct sensors per occupied tile, for a density view of the fleet.
+
+    Tiles are many and each holds few sensors, so a distinct-count sketch per
+    tile (12 KB at one per cent error, whatever the tile holds) would outweigh
+    the data. Counting distinct (tile, sensor) pairs with two partial
+    aggregations is exact and needs only fixed-width buffers.
+    """
     tiled = with_tile(readings.where(F.col("sensor_id").isNotNull()), zoom)
-    return tiled.groupBy("z", "x", "y").agg(F.approx_count_distinct("sensor_id", rsd).alias("sensors"))
+    pairs = tiled.groupBy("z", "x", "y", "sensor_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("z", "x", "y").agg(F.count(F.lit(1)).alias("sensors"))
 
 
 def tile_counts_by_hour(readings: DataFrame, zoom: int) -> DataFrame:

@@ -119,6 +119,11 @@ WHERE event_time BETWEEN TIMESTAMPTZ '2026-03-22 00:00:00+00' AND TIMESTAMPTZ '2
 GROUP BY 1, 2, 3, 4
 """
 
+TILE_SENSORS_SQL = f"""
+SELECT 10 AS z, {_X10} AS x, {_Y10} AS y, count(DISTINCT sensor_id) AS sensors
+FROM sensor_index WHERE sensor_id IS NOT NULL AND {_USABLE} GROUP BY 1, 2, 3
+"""
+
 FLEET_BY_TILE_SQL = f"""
 SELECT 8 AS z, {_X8} AS x, {_Y8} AS y, count(*) AS sensors FROM (
   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_time DESC NULLS LAST, event_id DESC NULLS LAST,
