@@ -13,9 +13,6 @@ ISO_DATE_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d
 # All digits: epoch milliseconds. Fifteen digits reach past the year 9999.
 EPOCH_MILLIS = r"^\d{1,15}$"
 
-# Text form of a stored time: UTC, microseconds, no zone.
-ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,11 +35,28 @@ def event_timestamp(text) -> Column:
     return F.date_trunc("millisecond", F.coalesce(from_iso, from_epoch))
 
 
+_DAY_US = 86_400_000_000
+
+
 def iso_text(ts) -> Column:
-    """'yyyy-MM-ddTHH:mm:ss.SSSSSS' text of a timestamp in the session zone (UTC)."""
-    return F.date_format(_col(ts), ISO_MICROS)
+    """'yyyy-MM-ddTHH:mm:ss.SSSSSS' text of a timestamp in UTC, no zone.
+
+    Built from epoch microseconds (the UTC day and the time of day), so the
+    session's time zone plays no part.
+    """
+    us = F.unix_micros(_col(ts))
+    days = F.floor(us / F.lit(_DAY_US))
+    rem = us - days * F.lit(_DAY_US)
+    return F.when(us.isNotNull(), F.format_string(
+        "%sT%02d:%02d:%02d.%06d",
+        F.date_format(F.date_from_unix_date(days.cast("int")), "yyyy-MM-dd"),
+        (rem / F.lit(3_600_000_000)).cast("long"),
+        (rem / F.lit(60_000_000)).cast("long") % 60,
+        (rem / F.lit(1_000_000)).cast("long") % 60,
+        rem % 1_000_000,
+    ))
 
 
 def utc_date(ts) -> Column:
     """Calendar day of an instant in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_DAY_US)).cast("int"))

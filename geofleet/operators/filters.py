@@ -8,6 +8,7 @@ by ``day``, prunes whole partitions.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ def ts_literal(value) -> Column | None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         value = value.isoformat(sep=" ")
     text = str(value).strip()
-    if not (text.endswith("Z") or text[-6:-5] in ("+", "-")):
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+        text += "T00:00:00"
+    if not re.search(r"(Z|[+-]\d{2}:\d{2})$", text):
         text += "Z"
     return F.lit(text).cast("timestamp")
 

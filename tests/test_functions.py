@@ -217,3 +217,39 @@ def test_literal_rows_and_views_with_a_time_field(spark):
     assert fields["event_time"] == {"time_field": True} and fields["event_id"] == {}
     assert scan(spark, table).count() == 0
     assert TB.drop_table(spark, table) is True and TB.drop_table(spark, table) is False
+
+
+def test_time_literals_are_utc_whatever_the_session_zone(spark):
+    from geofleet.operators.filters import ts_literal
+
+    expected = {
+        "2026-03-22": dt.datetime(2026, 3, 22),
+        "2026-03-22 01:02:03": dt.datetime(2026, 3, 22, 1, 2, 3),
+        "2026-03-22T05:00:00+02:00": dt.datetime(2026, 3, 22, 3),
+        "2026-03-22T05:00:00Z": dt.datetime(2026, 3, 22, 5),
+    }
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Compare as epoch seconds so the session zone plays no part in the check.
+        for text, want in expected.items():
+            got = spark.range(1).select(F.unix_seconds(ts_literal(text)).alias("s")).first()["s"]
+            assert got == int((want - dt.datetime(1970, 1, 1)).total_seconds()), text
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_iso_text_is_utc_whatever_the_session_zone(spark):
+    from geofleet.functions.time import iso_text
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(1772332398259123,), (0,), (-1,), (None,)], "us long").select(
+            iso_text(F.timestamp_micros("us")).alias("t")
+        )
+        assert [r["t"] for r in df.collect()] == [
+            "2026-03-01T02:33:18.259123", "1970-01-01T00:00:00.000000", "1969-12-31T23:59:59.999999", None,
+        ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
