@@ -114,7 +114,11 @@ def _storage_frame(df: DataFrame, table: str, write_id: str) -> DataFrame:
         time_field = next(c for c in data if dict(spark.table(table).dtypes).get(c) == "timestamp")
         out.append(utc_date(time_field).alias(DAY))
     out.append(F.lit(write_id).alias(WRITE_ID))
-    return df.select(*out)
+    frame = df.select(*out)
+    # Group each day's rows into files of the advisory size: adaptive execution
+    # coalesces small days and splits a large one, instead of every task
+    # writing a small file for every day it happens to hold.
+    return frame.hint("rebalance", F.col(DAY)) if DAY in target else frame
 
 
 def create_table_like(df: DataFrame, name: str) -> bool:
