@@ -12,7 +12,9 @@ from geofleet.operators.joins import checked_broadcast
 MAX_BROADCAST_ROUTES = 100_000
 
 
-def route_topics(messages: DataFrame, routes: DataFrame, topic_col: str = "topic", payload_col: str = "payload") -> DataFrame:
+def route_topics(
+    messages: DataFrame, routes: DataFrame, topic_col: str = "topic", payload_col: str = "payload"
+) -> DataFrame:
     """One log record per message whose topic equals a route's source topic exactly.
 
     The record's topic is the route's target, its key the source topic as UTF-8
@@ -23,7 +25,9 @@ def route_topics(messages: DataFrame, routes: DataFrame, topic_col: str = "topic
     return route_with(messages, r, topic_col, payload_col)
 
 
-def route_with(messages: DataFrame, routes: DataFrame, topic_col: str = "topic", payload_col: str = "payload") -> DataFrame:
+def route_with(
+    messages: DataFrame, routes: DataFrame, topic_col: str = "topic", payload_col: str = "payload"
+) -> DataFrame:
     """Routing with a route table the caller has already sized (also for streams)."""
     joined = messages.join(routes, messages[topic_col] == routes["source_topic"])
     return joined.select(

@@ -23,15 +23,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geofleet.operators.ingest import accepted, conform_readings, decode_readings, rejected, with_geolocation_text
 from geofleet.schema import READING_FIELDS
-from geofleet.sources.tables import spread
 from geofleet.sinks.tables import create_readings_table, create_rejects_table, replace_batch, write_batch
+from geofleet.sources.tables import spread
 from geofleet.streaming.runner import apply_trigger, query_id_of, start_debug_sink
 
 KEEP = ("partition", "offset")
 
-
 # What the debug sink of the fan-out receives: the decoded fields and the 'lat,lon' text.
-DEBUG_READING = "event_id string, event_time string, sensor_id string, sensor_name string, sensor_type string, latitude double, longitude double, geolocation string"
+DEBUG_READING = (
+    "event_id string, event_time string, sensor_id string, sensor_name string, sensor_type string, "
+    "latitude double, longitude double, geolocation string"
+)
 
 
 def decoded_stream(records: DataFrame, topic: str, keep: tuple = KEEP) -> DataFrame:
@@ -46,7 +48,9 @@ class IngestWriter:
     spread over the cluster's cores; without it the batch is already decoded.
     """
 
-    def __init__(self, readings_table: str, rejects_table: str, checkpoint: str, keep: tuple = KEEP, topic: str | None = None):
+    def __init__(
+        self, readings_table: str, rejects_table: str, checkpoint: str, keep: tuple = KEEP, topic: str | None = None
+    ):
         self.readings_table = readings_table
         self.rejects_table = rejects_table
         self.checkpoint = checkpoint
