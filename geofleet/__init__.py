@@ -14,6 +14,7 @@ Layout:
 * ``geofleet.sinks``      typed tables, idempotent batch writes, publishing
 * ``geofleet.streaming``  Structured Streaming jobs built on the same operators
 * ``geofleet.plans``      ready-made jobs over a folder of Parquet tables
+* ``geofleet.submit``     ``spark-submit`` entry point for the long-running jobs
 """
 
 __version__ = "0.1.0"
