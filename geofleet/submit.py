@@ -1,4 +1,4 @@
-"""Long-running jobs for ``spark-submit``: the ingest stream and the topic bridge.
+"""Jobs for ``spark-submit``: the ingest stream, the topic bridge, and any ready-made query.
 
     spark-submit geofleet/submit.py ingest \\
         --format kafka --option kafka.bootstrap.servers=broker:9092 \\
@@ -10,8 +10,11 @@
         --output-format kafka --sink-option kafka.bootstrap.servers=broker:9092 \\
         --checkpoint /shared/checkpoints/bridge
 
-Each job runs until stopped (or, with ``--available-now``, until the data at
-hand is processed) and resumes from its checkpoint when submitted again.
+    spark-submit geofleet/submit.py query map_refresh --data /data/fleet --output /results/map_refresh
+
+The ingest and bridge jobs run until stopped (or, with ``--available-now``,
+until the data at hand is processed) and resume from their checkpoints when
+submitted again; ``query`` runs one ready-made job and writes its result.
 """
 
 from __future__ import annotations
@@ -57,6 +60,12 @@ def parse(argv: list[str]) -> argparse.Namespace:
     bridge.add_argument("--checkpoint", required=True)
     bridge.add_argument("--sink-option", action="append", help="sink option key=value")
 
+    query = jobs.add_parser("query", help="run a ready-made job over a folder of tables and write its result")
+    query.add_argument("name", help="job name, e.g. map_refresh (see geofleet.plans.catalog)")
+    query.add_argument("--data", required=True, help="folder of Parquet tables")
+    query.add_argument("--output", required=True, help="where to write the result")
+    query.add_argument("--output-format", default="parquet")
+
     for job in (ingest, bridge):
         job.add_argument("--option", action="append", help="source option key=value")
         job.add_argument("--trigger", help="processing-time trigger, e.g. '1 minute'")
@@ -66,7 +75,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None, spark=None):
-    """Start the job named on the command line; returns its streaming query."""
+    """Run the job named on the command line; returns its streaming query, if any."""
     from geofleet.schema import DEVICE_MESSAGE
     from geofleet.session import build_session
     from geofleet.sources.log import LogSource, read_log_stream
@@ -76,6 +85,11 @@ def main(argv: list[str] | None = None, spark=None):
 
     args = parse(sys.argv[1:] if argv is None else argv)
     spark = spark or build_session(f"geofleet-{args.job}")
+    if args.job == "query":
+        from geofleet.plans.catalog import JOBS
+
+        JOBS[args.name](spark, args.data).write.mode("errorifexists").format(args.output_format).save(args.output)
+        return None
     options = _options(args.option)
     if args.job == "ingest":
         source = LogSource(args.format, path=args.path, glob=args.glob, options=options)

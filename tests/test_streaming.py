@@ -231,3 +231,13 @@ def test_console_debug_sink_shows_every_record(spark, sf0001):
     # The rows are printed by the JVM; the query's progress says how many records it read.
     read = sum(p["numInputRows"] for p in query.recentProgress)
     assert read == spark.read.parquet(f"{sf0001}/sensor_log.parquet").count()
+
+
+def test_submitted_query_writes_its_result(spark, sf0001):
+    from geofleet import submit
+    from geofleet.plans import catalog
+
+    out = run_dir(spark, "submit-query")
+    submit.main(["query", "map_refresh", "--data", sf0001, "--output", out], spark=spark)
+    assert _rows(spark.read.parquet(out)) == _rows(M.map_refresh(spark, sf0001))
+    assert set(catalog.JOBS) >= {"map_refresh", "answer_view_requests", "batch_ingest", "sensor_speeds"}
