@@ -253,3 +253,13 @@ def test_iso_text_is_utc_whatever_the_session_zone(spark):
         ]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_spread_only_touches_inputs_with_few_partitions(spark):
+    from geofleet.sources.tables import spread
+
+    wide = spark.range(0, 1000, 1, 16)
+    assert spread(wide, 8) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    spread_out = spread(narrow, 8)
+    assert spread_out.rdd.getNumPartitions() == 8 and spread_out.count() == 1000
