@@ -21,6 +21,7 @@ JOBS = [
     TL.tile_pyramid_counts, TL.points_by_tile, TL.latest_positions_by_tile, RQ.answer_view_requests,
     RQ.view_request_hit_counts, RQ.view_request_tiles, RQ.refresh_snapshots, TR.reconstruct_tracks, TR.sequence_time,
     TR.track_linestrings, MS.inspect_payloads, MS.payload_field_profile, MS.parse_event_time,
+    TR.sensor_speeds, MS.late_arrivals, TL.tile_history_by_hour, TL.approx_tile_sensor_counts,
 ]
 
 
