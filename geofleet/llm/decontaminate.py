@@ -193,18 +193,18 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_co
     """Documents without leaked passages: the passages are cut out of the text, and a
     document of which they cover more than ``max_coverage`` is dropped. Keeps all columns."""
 
-    @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([cut_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+        pairs = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([None if t is None else cut_spans(t, s) for t, s in pairs], pa.string())
 
-    found = leaks(F.col("text"), items, window)
-    marked = docs.select(F.struct("*").alias("doc"), found.alias("leak"))
+    marked = docs.select(F.struct("*").alias("doc"), leaks(F.col("text"), items, window).alias("leak"))
     marked = marked.select("doc", "leak", leaked_words(F.col("leak.spans")).alias("hit"))
     kept = marked.where(F.col("hit") <= max_coverage * F.col("leak.n_words"))
-    clean = kept.where("hit = 0").select("doc.*")
-    mended = kept.where("hit > 0").select("doc.*", cut(F.col("doc.text"), F.col("leak.spans")).alias("__cut"))
-    columns = [F.col("__cut").alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    return clean.unionByName(mended.select(*columns))
+    # Only texts with leaks are handed to the function that cuts.
+    leaky = F.when(F.col("hit") > 0, F.col("doc.text"))
+    cleaned = kept.select("doc", F.arrow_udf(cut, "string")(leaky, F.col("leak.spans")).alias("cut"))
+    text = F.coalesce("cut", "doc.text").alias("text")
+    return cleaned.select(*(text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
