@@ -7,11 +7,12 @@ so no pair is missed, while a posting stays 65,536 times shorter than one of a
 single byte. The shared bytes of each pair met there are tallied, pairs below
 four are dropped, and the others are verified by their bit distance.
 
-A posting of more than DENSE fingerprints holds a crowd of near copies. It is not
-turned into pairs: two fingerprints are at most 4 bits apart exactly if some
-value is at most 2 bits away from both, so each of the crowd is linked to the
-smallest fingerprint around every such value. That links the same groups with a
-fixed number of rows per fingerprint.
+Only groups are asked for, so near copies need not be written out as pairs. A
+posting of more than SPARSE fingerprints goes to one call that compares them and
+returns just the links that hold each group in it together. A posting of more than
+DENSE is not compared at all: two fingerprints are at most 4 bits apart exactly if
+some value is at most 2 bits away from both, so each is linked to the smallest
+fingerprint around every such value, a fixed number of rows per fingerprint.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from geofleet.sources.tables import read_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
-DENSE = 200
+SPARSE = 16
+DENSE = 20_000
 BYTES = range(8)
 
 
@@ -86,14 +88,36 @@ def similar_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> D
     postings = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("posting"))
     sizes = postings.groupBy("posting").count().where("count > 1")
     shared = stored(postings.join(sizes, "posting"))
-    sparse = shared.where(F.col("count") <= DENSE)
+    sparse = shared.where(F.col("count") <= SPARSE)
     left = sparse.select("posting", F.col("fingerprint").alias("a"))
     right = sparse.select("posting", F.col("fingerprint").alias("b"))
     tally = sum((_byte(F.col("a"), p) == _byte(F.col("b"), p)).cast("int") for p in BYTES)
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     pairs = left.join(right, "posting").where("a < b").where(tally >= 8 - max_bits).where(apart <= max_bits)
     crowd = shared.where(F.col("count") > DENSE).select("fingerprint").distinct()
-    return pairs.select("a", "b").union(_links_of_crowd(crowd, max_bits))
+
+    def hold_together(posting: pa.Table) -> pa.Table:
+        return pa.table(spanning_links(np.sort(posting["fingerprint"].to_numpy()), max_bits))
+
+    middle = shared.where(F.col("count").between(SPARSE + 1, DENSE)).select("posting", "fingerprint")
+    held = middle.groupBy("posting").applyInArrow(hold_together, "a long, b long")
+    return pairs.select("a", "b").union(held).union(_links_of_crowd(crowd, max_bits))
+
+
+def spanning_links(values: np.ndarray, max_bits: int) -> dict[str, np.ndarray]:
+    """Links (a, b) between values at most ``max_bits`` apart, as few as hold each group together."""
+    rest, links = values, []
+    while len(rest):
+        reached, rest = [rest[0]], rest[1:]
+        for value in reached:  # grows while it is read
+            near = np.bitwise_count((rest ^ value).view(np.uint64)) <= max_bits
+            links += [(value, other) for other in rest[near]]
+            reached.extend(rest[near])
+            rest = rest[~near]
+            if not len(rest):
+                break
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return {"a": pairs[:, 0], "b": pairs[:, 1]}
 
 
 def _links_of_crowd(crowd: DataFrame, max_bits: int) -> DataFrame:
