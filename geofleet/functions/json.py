@@ -25,10 +25,10 @@ def payload_text(payload) -> Column:
     return F.make_valid_utf8(_col(payload).cast("string"))
 
 
-# The payload is parsed as the value of this one key of a wrapper object, so
-# that text after the payload's own value makes the whole wrapper invalid.
-_WRAP_KEY = "\\u0001payload"
-_WRAP_FIELD = "\u0001payload"
+# Closes the array that a payload is parsed in, so that text after the payload's
+# own value shows: as another element, or as an array that is none.
+_CLOSING_KEY = "\\u0001end"
+_CLOSING_FIELD = "\u0001end"
 
 
 def parse_payload(text, schema: T.StructType) -> Column:
@@ -40,9 +40,17 @@ def parse_payload(text, schema: T.StructType) -> Column:
     after the object (a second value, stray words) makes the whole payload
     unreadable, as does anything but an object.
     """
-    wrapped = F.concat(F.lit(f'{{"{_WRAP_KEY}":'), _col(text), F.lit("}"))
-    wrapper = T.StructType([T.StructField(_WRAP_FIELD, schema)])
-    return F.from_json(wrapped, wrapper, _JSON_OPTIONS).getField(_WRAP_FIELD)
+    elements = T.StructType([*schema.fields, T.StructField(_CLOSING_FIELD, T.IntegerType())])
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(f',{{"{_CLOSING_KEY}":1}}]'))
+    parsed = F.from_json(wrapped, T.ArrayType(elements), _JSON_OPTIONS)
+
+    def only_value(parts: Column) -> Column:
+        value, closing = F.get(parts, 0), F.get(parts, 1)
+        alone = (F.size(parts) == 2) & value.isNotNull() & (closing[_CLOSING_FIELD] == 1)
+        return F.when(alone, F.struct(*(value[f.name].alias(f.name) for f in schema.fields)))
+
+    # Inside a transform the parsed array has a name, so the plan parses once.
+    return F.get(F.transform(F.array(parsed), only_value), 0)
 
 
 def json_value(text) -> Column:

@@ -6,12 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time text: an ISO-8601 date, or a date-time with 'T' or a space,
-# an optional fraction and an optional 'Z' or +-HH:MM offset.
+# optional seconds and fraction and an optional 'Z' or +-HH:MM offset.
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
-ISO_DATE_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-# All digits: epoch milliseconds. Fifteen digits reach past the year 9999.
-EPOCH_MILLIS = r"^\d{1,15}$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
+ISO_DATE_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
+# A date-time that ends with its minutes, but for a zone.
+NO_SECONDS = r"^(.{16})(Z|[+-].*)?$"
+# All digits: epoch milliseconds, however many leading zeros there are.
+EPOCH_MILLIS = r"^[0-9]+$"
 
 
 def _col(c) -> Column:
@@ -27,11 +29,11 @@ def event_timestamp(text) -> Column:
     t = _col(text)
     iso = (
         F.when(t.rlike(ISO_DATE), F.concat(t, F.lit("T00:00:00Z")))
-        .when(t.rlike(ISO_DATE_TIME), F.concat(t, F.lit("Z")))
-        .when(t.rlike(ISO_DATE_TIME_ZONED), t)
+        .when(t.rlike(ISO_DATE_TIME), F.concat(F.regexp_replace(t, NO_SECONDS, "$1:00"), F.lit("Z")))
+        .when(t.rlike(ISO_DATE_TIME_ZONED), F.regexp_replace(t, NO_SECONDS, "$1:00$2"))
     )
     from_iso = iso.try_cast("timestamp")
-    from_epoch = F.when(t.rlike(EPOCH_MILLIS), F.timestamp_millis(t.try_cast("long")))
+    from_epoch = F.when(t.rlike(EPOCH_MILLIS), F.timestamp_micros(F.try_multiply(t.try_cast("long"), F.lit(1000).cast("long"))))
     return F.date_trunc("millisecond", F.coalesce(from_iso, from_epoch))
 
 

@@ -43,6 +43,9 @@ JOBS = {
     "sensor_tracks": track_jobs.sensor_tracks,
     "track_linestrings": track_jobs.track_linestrings,
     "sensor_speeds": track_jobs.sensor_speeds,
+    "hourly_tracks": track_jobs.hourly_tracks,
+    "status_with_position": track_jobs.status_with_position,
+    "ingest_quality": message_jobs.ingest_quality,
     "inspect_payloads": message_jobs.inspect_payloads,
     "payload_field_profile": message_jobs.payload_field_profile,
     "encode_readings": message_jobs.encode_readings,

@@ -41,3 +41,6 @@ LATE_AFTER_SECONDS = 3600
 
 # A step faster than this is a jump no tracked vehicle can make.
 MAX_SPEED_KMH = 300.0
+
+# The log topic that battery messages arrive on.
+STATUS_TOPIC = "device-status"

@@ -104,10 +104,11 @@ def index_setup(spark, data_dir) -> DataFrame:
         mapping = [(field, ftype) for _, field, ftype in positioned]
         name = TB.table_name(index)
         TB.create_table(spark, f"{db}.{name}", mapping)
+        types = {f.name: f.dataType.simpleString() for f in spark.table(f"{db}.{name}").schema}
         time_field = TB.create_view(spark, name, f"{db}.{name}", mapping)
         for position, field, ftype in positioned:
             rows.append(
-                (index, position, field, ftype, MAPPING_TYPES[ftype], True, ftype not in UNAGGREGATABLE_TYPES, field == time_field)
+                (index, position, field, ftype, types[field], True, ftype not in UNAGGREGATABLE_TYPES, field == time_field)
             )
     return spark.createDataFrame(
         rows,

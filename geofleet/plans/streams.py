@@ -25,8 +25,12 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def log_source(data_dir: str) -> LogSource:
-    """The landed log table of a data folder as a file source."""
-    return LogSource("parquet", path=data_dir, glob="sensor_log.parquet")
+    """The landed log table of a data folder as a file source.
+
+    A stream takes a pattern for a single file as for a folder of part files;
+    this one matches no other name.
+    """
+    return LogSource("parquet", path=f"{data_dir.rstrip('/')}/sensor_log.parque[t]")
 
 
 def stream_ingest(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
@@ -72,13 +76,15 @@ def raw_log_console(spark, data_dir, topic=P.READINGS_TOPIC) -> DataFrame:
 def search_index_sink(spark, data_dir, topic=P.READINGS_TOPIC, nodes: str | None = None) -> DataFrame:
     """Ingest the log straight into a search index; returns the documents written.
 
-    Without ``nodes`` (or without the connector) the documents are written as
-    JSON lines under the shared folder and read back in the stored types.
+    Without ``nodes`` the documents are written as JSON lines under the shared
+    folder and read back in the stored types.
     """
     ensure_utc(spark)
     records = read_log_stream(spark, log_source(data_dir))
     checkpoint = run_dir(spark, "search-index-checkpoint")
-    if nodes and connector_available(spark):
+    if nodes and not connector_available(spark):
+        raise RuntimeError("the search index connector is not on the classpath")
+    if nodes:
         finish(start_search_index_sink(records, checkpoint, nodes=nodes, topic=topic, trigger=AVAILABLE_NOW))
         return spark.read.format(SEARCH_INDEX_FORMAT).option("es.nodes", nodes).load(P.READINGS_INDEX)
     out = run_dir(spark, "search-index-documents")

@@ -78,3 +78,12 @@ UNAGGREGATABLE_TYPES = ("text",)
 
 # The log topic readings are stored from, and the default device topic.
 READINGS_TOPIC = "sensor-data"
+
+# A battery message as devices send it.
+DEVICE_STATUS = T.StructType(
+    [
+        T.StructField("sensor_id", T.StringType()),
+        T.StructField("battery", T.IntegerType()),
+        T.StructField("charging", T.BooleanType()),
+    ]
+)

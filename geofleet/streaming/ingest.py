@@ -116,11 +116,8 @@ def ingest_batch(
     when running a failed batch again: its rows in both tables are then
     replaced instead of added (dynamic partition overwrite on the session).
 
-    The decoded input is cached once for its two writes. For a backfill larger
-    than the cluster's memory and disks, run ``start_ingest`` over the log with
-    ``trigger={"availableNow": True}`` and a per-trigger limit instead: each
-    micro-batch is then cached and committed on its own, and the run resumes
-    from its checkpoint after a failure.
+    The log is decoded once for each of the two writes: it does not change
+    meanwhile, and a cache of a whole log would fill the executors' disks.
     """
     spark = records.sparkSession
     create_readings_table(spark, readings_table)
@@ -131,14 +128,11 @@ def ingest_batch(
         on_topic = on_topic.withColumn("partition", F.lit(None).cast("int")).withColumn(
             "offset", F.lit(None).cast("long")
         )
-    conformed = conform_readings(decode_readings(on_topic, value_col, keep), keep).persist(StorageLevel.MEMORY_AND_DISK)
+    conformed = conform_readings(decode_readings(on_topic, value_col, keep), keep)
     write = write_batch if write_id is None else replace_batch
     write_id = write_id or uuid.uuid4().hex
-    try:
-        write(accepted(conformed), readings_table, write_id)
-        write(rejected(conformed, keep), rejects_table, write_id)
-    finally:
-        conformed.unpersist()
+    write(accepted(conformed), readings_table, write_id)
+    write(rejected(conformed, keep), rejects_table, write_id)
     return write_id
 
 

@@ -65,14 +65,14 @@ def decode(value: bytes | None) -> dict:
     return out
 
 
-ISO = re.compile(r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?")
+ISO = re.compile(r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?")
 
 
 def event_time(text: str | None) -> dt.datetime | None:
     """A UTC instant (naive) truncated to milliseconds, or None when unreadable."""
     if text is None:
         return None
-    if re.fullmatch(r"\d{1,15}", text):
+    if re.fullmatch(r"[0-9]+", text):
         return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(text))
     m = ISO.fullmatch(text)
     if not m:

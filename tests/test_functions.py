@@ -123,7 +123,7 @@ def test_sensor_steps_against_sequential_python(spark, sf001):
             dist = 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(a, 1.0)))
             secs = (cur[0] - prev[0]).total_seconds()
             speed = dist / secs * 3.6 if secs > 0 else None
-            want[(sid, cur[1], cur[0], prev[0])].append((dist, secs, speed, bool(speed is not None and speed > 300.0)))
+            want[(sid, cur[1], cur[0], prev[0])].append((dist, secs, speed, speed > 300.0 if speed is not None else dist > 0))
     assert set(got) == set(want)
     for key, rows in want.items():
         assert len(got[key]) == len(rows)
