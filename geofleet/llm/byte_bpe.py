@@ -31,7 +31,7 @@ NO_PART = -1
 LONG_WORD = 200
 # Words merged together; few enough for their arrays to stay in the processor's cache.
 GROUP = 4096
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 200_000
 # White space as the vocabulary's split rule knows it.
 BLANK = r"\t-\r \x85\xa0  -     　"
 # The split rule never joins a visible character with white space behind it,

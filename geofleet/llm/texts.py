@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Values are handed to a function in runs of about this many characters or list
 # entries, so that a batch of very long texts needs no more memory than one of short texts.
-RUN_SIZE = 4_000_000
+RUN_SIZE = 500_000
 
 
 def runs(values: pa.Array, empty) -> Iterator[list]:

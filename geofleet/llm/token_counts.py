@@ -33,7 +33,7 @@ SPACE = "▁"
 NEVER = float("inf")
 CHUNKS = re.compile(" *[^ ]+| +")
 # Entries kept per worker before a table starts anew; they bound its memory.
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 300_000
 MAX_TRANSITIONS = 600_000
 CONTEXT_WINDOW = 4096
 
