@@ -168,9 +168,9 @@ class ByteBpe:
         parts = enumerate(self.special_split.split(text))
         return [chunk for i, part in parts for chunk in ([part] if i % 2 else CHUNKS.findall(part))]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)

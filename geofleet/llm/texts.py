@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sized
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -12,12 +13,11 @@ from pyspark.sql import functions as F
 RUN_SIZE = 500_000
 
 
-def runs(values: pa.Array, empty) -> Iterator[list]:
-    """The batch's values, cut into lists where a run reaches RUN_SIZE; null becomes ``empty``."""
+def runs(values: pa.Array, read: Callable[[pa.Scalar], Sized]) -> Iterator[list]:
+    """The batch's values as ``read`` gives them, cut into lists where a run reaches RUN_SIZE."""
     run, size = [], 0
     for value in values:
-        value = value.as_py()
-        run.append(empty if value is None else value)
+        run.append(read(value))
         size += len(run[-1])
         if size >= RUN_SIZE:
             yield run
@@ -26,10 +26,10 @@ def runs(values: pa.Array, empty) -> Iterator[list]:
         yield run
 
 
-def _batched(function: Callable[[list], pa.Array], returns: str, empty):
+def _batched(function: Callable[[list], pa.Array], returns: str, read: Callable[[pa.Scalar], Sized]):
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [function(run) for run in runs(batch, empty)]
+            parts = [function(run) for run in runs(batch, read)]
             yield parts[0] if len(parts) == 1 else pa.concat_arrays(parts)
 
     apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
@@ -38,9 +38,10 @@ def _batched(function: Callable[[list], pa.Array], returns: str, empty):
 
 def text_function(function: Callable[[list[str]], pa.Array], returns: str):
     """A column function from a function over lists of texts; null texts are handed over as empty."""
-    return _batched(function, returns, "")
+    return _batched(function, returns, lambda text: text.as_py() or "")
 
 
-def array_function(function: Callable[[list[list]], pa.Array], returns: str):
-    """A column function from a function over lists of arrays; null arrays are handed over as empty."""
-    return _batched(function, returns, [])
+def array_function(function: Callable[[list[np.ndarray]], pa.Array], returns: str):
+    """A column function from a function over lists of number arrays; null arrays are handed over as empty."""
+    nothing = np.array([], np.int64)
+    return _batched(function, returns, lambda a: a.values.to_numpy(zero_copy_only=False) if a.is_valid else nothing)
