@@ -106,8 +106,11 @@ class ItemAutomaton:
     def _ending(self, state: int) -> list[tuple[int, set[str]]]:
         """Windows that are ends of a state's longest run, with their items."""
         if state not in self.found:
-            own = list(self.windows.get(state, {}).items())
-            self.found[state] = own + (self._ending(self.link[state]) if self.link[state] > 0 else [])
+            ends, at = [], state
+            while at > 0:
+                ends += self.windows.get(at, {}).items()
+                at = self.link[at]
+            self.found[state] = ends
         return self.found[state]
 
     def match(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:

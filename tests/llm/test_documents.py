@@ -96,6 +96,11 @@ def test_leaks_equal_plain_search_and_are_cut(spark, docs, rows, monkeypatch):
     assert clean[1000].text.startswith("A . And a ! more") and 5 not in clean and clean[0].blob_id == "own"
 
 
+def test_leaks_of_an_item_that_repeats_one_word():
+    automaton = decontaminate.ItemAutomaton((("1", "start " + "la " * 3000),), 10)
+    assert automaton.match(decontaminate.split_words("start " + "la " * 2000)) == ([(0, 2000)], {"1"})
+
+
 # Made up for the test: none of these credentials exists.
 FAKE = "é password = abcdefghijkl and AKIA" + "A1" * 8 + " TOKEN:short deadbeefdeadbeef00 x"
 
