@@ -52,9 +52,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode_text(F.col("text"), vocabulary).alias("ids"))
-    intact = byte_bpe.decode_ids(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), intact.alias("intact"))
+    coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode_and_decode(F.col("text"), vocabulary).alias("coded"))
+    intact = F.col("coded.decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"), intact.alias("intact"))
 
 
 STAGES = [

@@ -31,7 +31,8 @@ NO_PART = -1
 LONG_WORD = 200
 # Words merged together; few enough for their arrays to stay in the processor's cache.
 GROUP = 4096
-MAX_CHUNKS = 200_000
+# Chunks and words whose ids a worker keeps; beyond that it keeps those of the latest texts.
+MAX_CHUNKS = 300_000
 # White space as the vocabulary's split rule knows it.
 BLANK = r"\t-\r \x85\xa0  -     　"
 # The split rule never joins a visible character with white space behind it,
@@ -154,13 +155,15 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; special tokens written in one become their own ids."""
-        if len(self.chunks) > MAX_CHUNKS:
-            self.chunks = {special: np.array([i], np.int32).tobytes() for special, i in self.special.items()}
-        split = [self._split(text) for text in texts]
-        new = {chunk: WORDS.findall(chunk) for chunk in set().union(*split) - self.chunks.keys()}
-        ids = self.words(list(set().union(*new.values())))
-        self.chunks |= {chunk: b"".join(map(ids.__getitem__, words)) for chunk, words in new.items()}
-        return [np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32) for chunks in split]
+        split, known = [self._split(text) for text in texts], self.chunks
+        seen = set().union(*split)
+        new = {chunk: WORDS.findall(chunk) for chunk in seen if chunk not in known}
+        known |= self.words([word for word in set().union(*new.values()) if word not in known])
+        known |= {chunk: b"".join(map(known.__getitem__, words)) for chunk, words in new.items()}
+        encoded = [np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32) for chunks in split]
+        if len(known) > MAX_CHUNKS:
+            self.chunks = {chunk: known[chunk] for chunk in seen | self.special.keys()}
+        return encoded
 
     def _split(self, text: str) -> list[str]:
         if not any(special in text for special in self.special):
@@ -202,16 +205,29 @@ def decode_ids(ids: Column, tokenizer_file: str) -> Column:
     return array_function(lambda lists: pa.array([load(spec).decode(x) for x in lists], pa.string()), "string")(ids)
 
 
+def encode_and_decode(text: Column, tokenizer_file: str) -> Column:
+    """Struct of the token ids of each text and the text they decode to, in one pass over the texts."""
+    with open(tokenizer_file, "rb") as f:
+        spec = f.read()
+
+    def both(texts: list[str]) -> pa.Array:
+        vocabulary = load(spec)
+        ids = vocabulary.encode(texts)
+        decoded = pa.array([vocabulary.decode(x) for x in ids], pa.string())
+        return pa.StructArray.from_arrays([_lists(ids), decoded], names=["ids", "decoded"])
+
+    return text_function(both, "struct<ids: array<int>, decoded: string>")(text)
+
+
 def token_round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: number of tokens, and digests of the ids and of the text that came back."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = docs.select("doc_id", encode_text(F.col("text"), tokenizer_file).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode_ids(F.col("ids"), tokenizer_file))
-    return decoded.select(
+    coded = docs.select("doc_id", encode_and_decode(F.col("text"), tokenizer_file).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

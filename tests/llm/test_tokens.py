@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -37,6 +38,19 @@ def test_token_counts_equal_the_library(table, texts):
     assert got == {-1: 0} | {i: len(library.encode(t)) for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("kept", [300_000, 10])
+def test_token_ids_do_not_depend_on_what_is_kept(texts, monkeypatch, kept):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(byte_bpe, "MAX_CHUNKS", kept)
+    with open(BYTES, "rb") as f:
+        vocabulary = byte_bpe.ByteBpe(json.load(f))
+    library = Tokenizer.from_file(BYTES)
+    for start in range(0, len(texts), 100):
+        batch = texts[start : start + 100]
+        assert [ids.tolist() for ids in vocabulary.encode(batch)] == [library.encode(t, add_special_tokens=False).ids for t in batch]
+
+
 def test_token_ids_equal_the_library_and_decode(table, texts):
     from tokenizers import Tokenizer
 
@@ -48,6 +62,12 @@ def test_token_ids_equal_the_library_and_decode(table, texts):
         assert (got[i].ids, got[i].text) == (library.encode(text, add_special_tokens=False).ids, text)
 
 
+def test_round_trip_in_one_pass(table, texts):
+    coded = table.select("doc_id", "text", byte_bpe.encode_and_decode(F.col("text"), BYTES).alias("c"))
+    got = {r.doc_id: r for r in coded.select("doc_id", "c.*", byte_bpe.encode_text(F.col("text"), BYTES).alias("alone")).collect()}
+    assert all(got[i].decoded == text and got[i].ids == got[i].alone for i, text in [*enumerate(texts), (-1, "")])
+
+
 def test_empty_table(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.token_round_trip(nothing, BYTES).collect() == []
