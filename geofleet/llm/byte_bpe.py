@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from geofleet.llm.texts import array_function, text_function
 from geofleet.sources.tables import read_table
 
-NEVER = 1 << 40
+NEVER = (1 << 31) - 1
 NO_PART = -1
 LONG_WORD = 200
 # Words merged together; few enough for their arrays to stay in the processor's cache.
@@ -69,16 +69,16 @@ class ByteBpe:
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
         keys = np.array([self.ids[as_bytes(a)] << 32 | self.ids[as_bytes(b)] for a, b in pairs] + [1 << 62])
         order = np.argsort(keys)
-        self.pair_keys, self.pair_ranks = keys[order], order
-        self.pair_makes = np.array([self.ids[as_bytes(a + b)] for a, b in pairs] + [NO_PART], np.int32)[order]
+        self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int32)
+        self.makes = np.array([self.ids[as_bytes(a + b)] for a, b in pairs] + [NO_PART], np.int32)  # by rank
+        self.byte_pair_ranks = self._pair_ranks(self.byte_ids[:, None], self.byte_ids)
         self.chunks = {special: np.array([i], np.int32).tobytes() for special, i in self.special.items()}
 
-    def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank of the merge of each two parts, and the part it makes."""
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each two parts."""
         wanted = (left.astype(np.int64) << 32) | right
         at = np.searchsorted(self.pair_keys, wanted)
-        known = self.pair_keys[at] == wanted
-        return np.where(known, self.pair_ranks[at], NEVER), self.pair_makes[at]
+        return np.where(self.pair_keys[at] == wanted, self.pair_ranks[at], np.int32(NEVER))
 
     def _merge_short(self, words: list[bytes]) -> list[bytes]:
         """Packed ids of words of similar length."""
@@ -88,28 +88,29 @@ class ByteBpe:
         # One column more than the longest word has, so that every deletion has something to move up.
         parts = np.full((len(words), width + 1), NO_PART, np.int32)
         parts[:, :width] = np.where(np.arange(width) < lengths[:, None], self.byte_ids[text], NO_PART)
-        ranks, makes = self._pairs(parts[:, :-1], parts[:, 1:])
-        ranks = np.concatenate([ranks, np.full((len(words), 1), NEVER, ranks.dtype)], axis=1)
+        ranks = np.full((len(words), width + 1), NEVER, np.int32)
+        inside = np.arange(1, width) < lengths[:, None]
+        ranks[:, : width - 1] = np.where(inside, self.byte_pair_ranks[text[:, :-1], text[:, 1:]], np.int32(NEVER))
         done = [b""] * len(words)
         word = np.arange(len(words))
         columns = np.arange(width + 1)
         while len(word):
             at = ranks.argmin(axis=1)
-            ended = ranks[np.arange(len(word)), at] == NEVER
+            lowest = ranks[np.arange(len(word)), at]
+            ended = lowest == NEVER
             for i in np.flatnonzero(ended):
                 done[word[i]] = parts[i, : lengths[word[i]]].tobytes()
             word, at, parts, ranks = word[~ended], at[~ended], parts[~ended], ranks[~ended]
-            rows = np.arange(len(word))
-            made = self._pairs(parts[rows, at], parts[rows, at + 1])[1]
+            rows, made = np.arange(len(word)), self.makes[lowest[~ended]]
             behind = columns[:-1] > at[:, None]
             parts[:, :-1] = np.where(behind, parts[:, 1:], parts[:, :-1])
             ranks[:, :-1] = np.where(behind, ranks[:, 1:], ranks[:, :-1])
             parts[rows, at] = made
             lengths[word] -= 1
-            ranks[rows, at] = self._pairs(made, parts[rows, at + 1])[0]
+            ranks[rows, at] = self._pair_ranks(made, parts[rows, at + 1])
             inner = at > 0
             rows, at = rows[inner], at[inner]
-            ranks[rows, at - 1] = self._pairs(parts[rows, at - 1], made[inner])[0]
+            ranks[rows, at - 1] = self._pair_ranks(parts[rows, at - 1], made[inner])
         return done
 
     def words(self, words: list[str]) -> dict[str, bytes]:
