@@ -192,22 +192,27 @@ def cut_spans(text: str, spans: list) -> str:
     return "".join([*kept, text[at:]])
 
 
+def _cut_texts(texts: list[str], blocks: list[tuple], window: int) -> pa.Array:
+    """Words, leaked words and, for texts with leaks, the text without them."""
+    automata, rows = [_automaton(block, window) for block in blocks], []
+    for text in texts:
+        words = split_words(text)
+        spans = [{"first": a, "last": b} for automaton in automata for a, b in automaton.match(words)[0]]
+        hit = len(set().union(*(range(s["first"], s["last"] + 1) for s in spans)))
+        rows.append({"n_words": len(words), "n_hit": hit, "rest": cut_spans(text, spans) if hit else None})
+    return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("rest", pa.string())]))
+
+
 def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """Documents without leaked passages: the passages are cut out of the text, and a
     document of which they cover more than ``max_coverage`` is dropped. Keeps all columns."""
-
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([None if t is None else cut_spans(t, s) for t, s in pairs], pa.string())
-
-    marked = docs.select(F.struct("*").alias("doc"), leaks(F.col("text"), items, window).alias("leak"))
-    marked = marked.select("doc", "leak", leaked_words(F.col("leak.spans")).alias("hit"))
-    kept = marked.where(F.col("hit") <= max_coverage * F.col("leak.n_words"))
-    # Only texts with leaks are handed to the function that cuts.
-    leaky = F.when(F.col("hit") > 0, F.col("doc.text"))
-    cleaned = kept.select("doc", F.arrow_udf(cut, "string")(leaky, F.col("leak.spans")).alias("cut"))
-    text = F.coalesce("cut", "doc.text").alias("text")
-    return cleaned.select(*(text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
+    blocks = item_blocks(items)
+    cut = text_function(lambda texts: _cut_texts(texts, blocks, window), "struct<n_words: long, n_hit: long, rest: string>")
+    # Taken for deterministic, the function would run once for the filter and again for the result.
+    marked = docs.select(F.struct("*").alias("doc"), cut.asNondeterministic()(F.col("text")).alias("leak"))
+    kept = marked.where(F.col("leak.n_hit") <= max_coverage * F.col("leak.n_words"))
+    text = F.coalesce("leak.rest", "doc.text").alias("text")
+    return kept.select(*(text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
