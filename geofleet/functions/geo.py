@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Web Mercator stops at this latitude; points beyond it fall in the edge tiles.
 MERCATOR_MAX_LAT = 85.0511
+# Mean Earth radius in metres.
+EARTH_RADIUS_M = 6_371_008.8
 
 
 def _col(c) -> Column:
@@ -108,3 +110,10 @@ def tile_y(lat, zoom) -> Column:
     p = F.radians(F.least(F.greatest(lat, F.lit(-MERCATOR_MAX_LAT)), F.lit(MERCATOR_MAX_LAT)))
     merc = F.log(F.tan(p) + F.lit(1.0) / F.cos(p))
     return F.when(~F.isnan(lat), _clamp_tile((F.lit(1.0) - merc / F.lit(math.pi)) / 2.0 * n, n))
+
+
+def great_circle_m(lat1, lon1, lat2, lon2) -> Column:
+    """Distance in metres between two points in degrees on a sphere, also across ±180."""
+    lat1, lon1, lat2, lon2 = (F.radians(_col(c)) for c in (lat1, lon1, lat2, lon2))
+    a = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))

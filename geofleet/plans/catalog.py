@@ -44,6 +44,8 @@ JOBS = {
     "track_linestrings": track_jobs.track_linestrings,
     "sensor_speeds": track_jobs.sensor_speeds,
     "hourly_tracks": track_jobs.hourly_tracks,
+    "sensor_trips": track_jobs.sensor_trips,
+    "sensor_encounters": track_jobs.sensor_encounters,
     "status_with_position": track_jobs.status_with_position,
     "ingest_quality": message_jobs.ingest_quality,
     "inspect_payloads": message_jobs.inspect_payloads,

@@ -67,6 +67,13 @@ def clear_table(spark, data_dir) -> DataFrame:
     return scan(spark, table, STORED_COLUMNS)
 
 
+def remove_repeats(spark, data_dir) -> DataFrame:
+    """Store the readings, remove repeated rows from the table, and read it."""
+    table = _stored_index(spark, data_dir, "remove_repeats")
+    TB.remove_repeats(spark, table)
+    return scan(spark, table, STORED_COLUMNS)
+
+
 def drop_table(spark, data_dir) -> DataFrame:
     """Store the readings as sensor_data, drop it, and report whether it is still there."""
     table = _stored_index(spark, data_dir, "drop_table")
@@ -124,6 +131,7 @@ _COLS = "event_id, event_time, sensor_id, sensor_name, sensor_type, latitude, lo
 
 STORED_ROWS_SQL = f"SELECT {_COLS} FROM sensor_index"
 CLEARED_ROWS_SQL = f"SELECT {_COLS} FROM sensor_index WHERE false"
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT {_COLS} FROM sensor_index"
 DROPPED_SQL = "SELECT false AS exists"
 APPENDED_TWICE_SQL = f"SELECT {_COLS} FROM sensor_index UNION ALL SELECT {_COLS} FROM sensor_index"
 

@@ -175,6 +175,25 @@ def replace_batch(df: DataFrame, table: str, write_id: str) -> None:
             conf.set(key, previous)
 
 
+def remove_repeats(spark: SparkSession, name: str) -> None:
+    """Keep one of all rows of a stored table that are equal in every column (null equals null, NaN equals NaN).
+
+    The distinct rows are added as one new batch, in fewer and larger files, and
+    only then are the earlier batches dropped. A run that fails in between leaves
+    repeats, which the next run removes, but never loses a row. No stream or other
+    job may write to the table meanwhile.
+    """
+    spark.catalog.refreshTable(name)
+    stored = spark.table(name)
+    parts = [c for c in (DAY, WRITE_ID) if c in stored.columns]
+    earlier = stored.select(*(F.col(c).cast("string") for c in parts)).distinct().collect()  # read from the file names
+    write_batch(stored.drop(*parts).distinct(), name)
+    if earlier:
+        value = lambda v: "NULL" if v is None else f"'{v}'"
+        specs = (", ".join(f"{c} = {value(row[c])}" for c in parts) for row in earlier)
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(f"PARTITION ({spec})" for spec in specs))
+
+
 def clear_table(spark: SparkSession, name: str) -> None:
     """Delete every row and keep the table and its schema. Checkpoints are untouched."""
     spark.sql(f"TRUNCATE TABLE {name}")
