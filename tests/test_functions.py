@@ -98,7 +98,8 @@ def test_sensor_steps_against_sequential_python(spark, sf001):
     import os
     from collections import defaultdict
 
-    from geofleet.operators.tracks import EARTH_RADIUS_M, sensor_steps
+    from geofleet.functions.geo import EARTH_RADIUS_M
+    from geofleet.operators.tracks import sensor_steps
 
     readings = spark.read.parquet(os.path.join(sf001, "sensor_index.parquet"))
     # Small buckets so that many steps cross a bucket edge.
