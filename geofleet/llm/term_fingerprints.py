@@ -6,6 +6,10 @@ lexicon: it sorts the distinct terms of the text that it knows and hashes them.
 An edit changes only slots that know an edited term. Lexicon parts come in SCALES
 sizes, each half of the one before, so that texts of any length have slots that
 know about one of their terms.
+
+Some texts have few terms of the lexicon: those in a rare language, or of a large
+group of near copies, which makes their terms common. Their fingerprints have a
+second part over all their terms, and two such texts are compared by it.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ SCALES = 11
 SLOTS = 6
 DIGITS = 4  # hexadecimal digits per slot
 EMPTY = "0" * DIGITS
+PART = SCALES * SLOTS * DIGITS
+# A text with a smaller share of its terms in the lexicon has the second part. Half leaves room
+# for an edit that brings in other terms: the edited text still has the part, like the first one.
+LEAST_KNOWN = 0.5
 FLUSH = 2_000_000
 
 
@@ -39,7 +47,7 @@ def terms(text: str) -> np.ndarray:
 
 
 def choose_lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> np.ndarray:
-    """Sorted hashes of the terms within the band of document frequencies, counted over all texts."""
+    """Sorted hashes of the terms within the band of document frequencies. Copies of a text count once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -58,13 +66,27 @@ def choose_lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MO
         if held:
             yield flush()
 
-    total = docs.count()
-    counted = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    total = docs.select(F.xxhash64("text")).distinct().count()
+    counted = docs.select("text").distinct().mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
     # Two documents at least: what a single one has tells nothing about likeness.
     band = counted.where((F.col("docs") >= max(2, least * total)) & (F.col("docs") <= max(2, most * total)))
     return np.sort(band.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
+def hash_slots(found: np.ndarray) -> str:
+    """For each scale and slot, the hash of those of the terms that it knows."""
+    if not len(found):
+        return EMPTY * SLOTS * SCALES
+    slots = []
+    for slot in range(SLOTS):
+        draw = (found ^ np.uint64(slot + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        draw = (draw ^ (draw >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        for scale in range(SCALES):
+            known = found[draw >> np.uint64(64 - scale) == 0] if scale else found
+            slots.append(xxhash.xxh3_64_hexdigest(known.tobytes())[:DIGITS] if len(known) else EMPTY)
+    return "".join(slots[slot * SCALES + scale] for scale in range(SCALES) for slot in range(SLOTS))
+
+
 class Lexicons:
     """Which slots know which term: a term's hash decides, so every worker draws the same parts."""
 
@@ -72,24 +94,14 @@ class Lexicons:
         self.lexicon = lexicon
 
     def fingerprint(self, text: str) -> str:
-        """SCALES x SLOTS hashes as text. Without a term in the band, the whole text is hashed into the first slots."""
+        """SCALES x SLOTS hashes as text; as many again over all terms if few are in the lexicon."""
         found = terms(text)
         if len(self.lexicon):
             at = np.minimum(np.searchsorted(self.lexicon, found), len(self.lexicon) - 1)
-            found = found[self.lexicon[at] == found]
+            known = found[self.lexicon[at] == found]
         else:
-            found = found[:0]
-        if not len(found):
-            whole = xxhash.xxh3_64_hexdigest(text.encode("utf-8", "surrogatepass"))[:DIGITS]
-            return whole * SLOTS + EMPTY * SLOTS * (SCALES - 1)
-        slots = []
-        for slot in range(SLOTS):
-            draw = (found ^ np.uint64(slot + 1)) * np.uint64(0x9E3779B97F4A7C15)
-            draw = (draw ^ (draw >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-            for scale in range(SCALES):
-                known = found[draw >> np.uint64(64 - scale) == 0] if scale else found
-                slots.append(xxhash.xxh3_64_hexdigest(known.tobytes())[:DIGITS] if len(known) else EMPTY)
-        return "".join(slots[slot * SCALES + scale] for scale in range(SCALES) for slot in range(SLOTS))
+            known = found[:0]
+        return hash_slots(known) + (hash_slots(found) if len(known) < LEAST_KNOWN * len(found) else "")
 
 
 def term_fingerprint(text: Column, lexicon: np.ndarray) -> Column:
@@ -102,6 +114,8 @@ def likeness(one: str, other: str) -> float:
     """Share of equal slots (0 to 1), at the two finest scales where most slots of the texts know a term."""
     if one == other:
         return 1.0
+    if min(len(one), len(other)) > PART:
+        one, other = one[PART:], other[PART:]
     width = SLOTS * DIGITS
     equal = known = used = 0
     for start in range((SCALES - 1) * width, -1, -width):

@@ -147,6 +147,22 @@ def test_term_fingerprints_follow_likeness(docs, rows):
     assert np.mean(same) > 2 * np.mean(other) and marks.fingerprint("") == marks.fingerprint("")
 
 
+@pytest.mark.parametrize("kind", ["copies", "near copies", "rare words"])
+def test_term_fingerprints_of_texts_outside_the_usual_band(spark, kind):
+    pick = random.Random(8)
+    common, own = ([f"{letter}{i}" for i in range(2000)] for letter in "ab")
+    others = [pick.sample(common, 60) for _ in range(200)]
+    texts = [own[i : i + 60] for i in range(0, 1200, 60)] if kind == "rare words" else [pick.sample(own, 60)] * 100
+    if kind == "near copies":
+        texts = [[*t[:-1], f"end{i}"] for i, t in enumerate(texts)]
+    table = spark.createDataFrame([(" ".join(t),) for t in [*others, *texts]], "text string")
+    marks = term_fingerprints.Lexicons(term_fingerprints.choose_lexicon(table))
+    mark = lambda words: marks.fingerprint(" ".join(words))
+    edited = [term_fingerprints.likeness(mark(t), mark(t[:45] + o[45:])) for t, o in zip(texts, others)]
+    other = [term_fingerprints.likeness(mark(t), mark(o)) for t, o in zip(texts, others)]
+    assert np.mean(edited) > 0.3 and np.mean(other) < 0.1
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id int, text string")
