@@ -18,12 +18,20 @@ from geofleet.session import run_dir
 from geofleet.sources.tables import read_table
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# A private key from its BEGIN line to its END line. Where that is missing, the key is what follows
+# in long base64 runs, with a shorter last one if it is padded or ends its line. Between runs there may be
+# line ends, also escaped ones, and the quotes and signs of source code around them.
+BREAK = r"""(?:[\s"'+,;#*>|]|\\{1,4}[nrt])*+"""
+KEY_HEADERS = rf"(?:{BREAK}(?:Proc-Type|DEK-Info):\x20*[^\s\\\"']++)*+"
+KEY_RUNS = rf"""(?:{BREAK}[A-Za-z0-9+/]{{32,}}+={{0,2}}+)++(?:{BREAK}[A-Za-z0-9+/]++(?:={{1,2}}+|(?=[\r\n\\"']|$)))?+"""
+TO_END = r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+PRIVATE_KEY = rf"-----BEGIN [A-Z ]{{0,40}}PRIVATE KEY-----(?:{TO_END}|{KEY_HEADERS}{KEY_RUNS})?+"
 # Kind: the pattern, the group whose length counts, and its shortest length.
 RULES: dict[str, tuple[str, int, int]] = {
     "assign": (ASSIGNMENT, 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
-    "private_key": (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", 0, 1),
+    "private_key": (PRIVATE_KEY, 0, 1),
 }
 # Names the rules in the ledger; it changes with any of them.
 RULE_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:12]

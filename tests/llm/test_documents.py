@@ -116,6 +116,23 @@ def test_secrets_are_found_once_and_masked(spark, tmp_path):
     assert {r.doc_id: r.text for r in masked.collect()}[2] == "é [assign] and [access] TOKEN:short [hex] x"
 
 
+# Made up for the test: random letters, not a key.
+KEY_LINES = ["".join(random.Random(n).choices("ABCDwxyz0189+/", k=64 if n < 400 else 21)) for n in range(401)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n", '\\n" +\n  "'])
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF00FF", ""]])
+@pytest.mark.parametrize("ended", [True, False])
+def test_private_keys_are_masked_whole(spark, line_end, headers, ended):
+    key = ["-----BEGIN RSA PRIVATE KEY-----", *headers, *KEY_LINES, *(["-----END RSA PRIVATE KEY-----"] if ended else [])]
+    texts = [f"see {line_end.join(key)}{after}" for after in ("", "\nThis text stays.")]
+    hyphens = " well-known" * 50_000
+    texts.append(f"The line -----BEGIN PRIVATE KEY----- starts a key.{hyphens}")
+    table = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    masked = [r[0] for r in table.select(secrets.mask_text(table.text, secrets.secret_spans(table.text))).collect()]
+    assert masked == ["see [private_key]", "see [private_key]\nThis text stays.", f"The line [private_key] starts a key.{hyphens}"]
+
+
 def test_quality_tells_noise_from_trusted_text(spark):
     pick = random.Random(5)
     texts = [prose(pick, 80) for _ in range(300)]
