@@ -34,9 +34,19 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BITS)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Of each group of near-duplicates keep the row with the smallest doc_id; a null one comes last.
+
+    Ids may be missing or repeated, so rows are told apart by a number of their own.
+    It is written out with them, since Spark may number them differently another time.
+    """
+    written = run_dir(spark, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(written)
+    numbered = spark.read.parquet(written)
+    groups = simhash.near_duplicate_groups(numbered.select(F.col("__row").alias("doc_id"), "text"), SHINGLE_WORDS, MAX_BITS)
+    members = numbered.select("__row", "doc_id").join(groups.select(F.col("doc_id").alias("__row"), "component_id"), "__row")
+    by_id = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")
+    kept = members.groupBy("component_id").agg(F.min(by_id).alias("first")).select("first.__row")
+    return numbered.join(kept, "__row", "left_semi").drop("__row")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from geofleet.llm import decontaminate, language_model, quality, secrets, simhash, term_fingerprints, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, blob_id string"
@@ -46,6 +47,15 @@ def test_near_duplicate_groups(docs, rows, monkeypatch, sparse, dense):
     assert {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs).collect()} == group
 
 
+def test_one_row_of_each_group_stays_with_missing_and_repeated_ids(spark):
+    pick = random.Random(9)
+    a, b, c, d = (prose(pick, 100) for _ in range(4))
+    rows = [(2, a), (1, a), (1, a), (None, a), (None, b), (None, b), (None, c), (1, d)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    assert kept.columns == table.columns and Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (None, c), (1, d)])
+
+
 def test_language_model_equals_plain_counts(docs, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(language_model, "BIGRAM_SHARD", 9000)
     monkeypatch.setattr(language_model, "WORD_SHARD", 20000)
