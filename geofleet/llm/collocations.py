@@ -1,15 +1,15 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
-Phrases are counted size by size. A phrase can only be frequent if both phrases
-inside it that are one word shorter are, so those are looked up in a filter of a
-fixed number of bits first. It never hides a frequent phrase; where very many are
-frequent it only lets more rare ones through to be counted.
-
-Each task counts into a burstable trie: under a phrase's first word stands a hash
-table over its other words, which bursts into one per next word when it grows
-large. When the trie holds too much, whole subtrees leave it as sorted runs. Spark
-merges the runs by phrase prefix; prefixes that make up a large part of all text
-are split over several partitions.
+A phrase can only be frequent if all words and pairs of words in it are. So words are
+counted first, then pairs by a hash, then all phrases that consist of frequent pairs.
+Frequent ones are looked up in a filter of a fixed number of bits. It never hides one;
+where very many are frequent it only lets more rare ones through to be counted.
+
+Each task counts into a burstable trie of hash tables. A table that grows too large
+bursts: words that begin many of its phrases get tables of their own. When the trie
+holds too much, its subtrees leave it as sorted runs. Spark merges the runs by
+phrase prefix; prefixes that make up a large part of all text are split over
+several partitions.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geofleet.llm.bits import bit_table, may_hold
 from geofleet.llm.storage import stored
 from geofleet.sources.tables import read_table
 
 LEAST_COUNT = 30
-LONGEST = 4
+LONGER = (2, 3, 4)
 MOST_INSIDE_PERCENT = 80
 PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
@@ -40,13 +42,14 @@ TO_PIECES = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" " + BREAK * 9)
 WORD_BITS = 21  # three word numbers fit into one key
 MAX_WORDS = 1 << 19  # a task starts a new numbering above this
 BURST = 50_000
-MAX_ENTRIES = 1_000_000
-RUN_WORDS = 400_000
-CHUNK_BYTES = 1_000_000
-FILTER_BITS = 27  # 16 MB
+BURST_SHARE = 200  # a first word with over one 200th of a full table's entries leaves it
+MAX_ENTRIES = 1_200_000
+RUN_BYTES = 3_000_000
+PART_BYTES = 1_000_000
+RUN_ROWS = 100_000
 HEAVY_SHARE = 0.001  # so there are at most a thousand heavy prefixes
 SPREAD = 64
-RUNS = "lang string, prefix string, last string, slot int, n long"
+RUNS = "prefix string, last string, slot int, n long"
 
 
 class WordNumbers:
@@ -55,235 +58,237 @@ class WordNumbers:
     def __init__(self) -> None:
         self.words, self.langs, self.marks, self.tables = [b""], [None], array("Q", [0]), {}
 
-    def number(self, lang: str, words: list[bytes]) -> np.ndarray:
-        if lang not in self.tables:
-            self.tables[lang] = _Numbering(self, lang)
-        return np.fromiter(map(self.tables[lang].__getitem__, words), np.int64, len(words))
-
-
-class _Numbering(dict):
-    def __init__(self, owner: WordNumbers, lang: str) -> None:
-        super().__init__({BREAK: 0})
-        self.owner, self.lang = owner, lang
-
-    def __missing__(self, word: bytes) -> int:
-        owner = self.owner
-        self[word] = number = len(owner.words)
-        owner.words.append(word)
-        owner.langs.append(self.lang)
-        owner.marks.append(xxhash.xxh64_intdigest(word, 42))
-        return number
+    def number(self, lang: str, text: bytes) -> np.ndarray:
+        """The numbers of words parted by spaces."""
+        table = self.tables.setdefault(lang, {b"": -1, BREAK: 0})
+        coded = pc.split_pattern(pa.array([text], pa.large_binary()), " ").values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        for word in distinct:
+            if word not in table:
+                table[word] = len(self.words)
+                self.words.append(word)
+                self.langs.append(lang)
+                self.marks.append(xxhash.xxh64_intdigest(word, 42))
+        numbers = np.fromiter(map(table.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        return numbers[numbers >= 0]
 
 
 class Container:
-    """Counts by key, a key being up to three packed word numbers; too large, it bursts by the first of them."""
+    """Counts by key, a key being up to three packed word numbers.
 
-    __slots__ = ("counts", "parts")
+    All start in one hash table. When it grows too large it bursts: first words with
+    many entries get containers of their own, where keys are one word shorter.
+    """
 
-    def __init__(self) -> None:
-        self.counts, self.parts = Counter(), None
-
-    def add(self, keys: np.ndarray, words: int, burst: int) -> int:
-        """Count sorted keys of so many words; returns how many were new."""
-        if self.parts is None:
-            before = len(self.counts)
-            self.counts.update(keys.tolist())
-            new = len(self.counts) - before
-            if len(self.counts) > burst and words > 1:
-                self._burst(words, burst)
-            return new
-        return add_parts(self.parts, keys >> WORD_BITS * (words - 1), keys & ((1 << WORD_BITS * (words - 1)) - 1), words - 1, burst)
-
-    def _burst(self, words: int, burst: int) -> None:
-        shift = WORD_BITS * (words - 1)
-        self.parts = {}
-        for key, count in self.counts.items():
+    __slots__ = ("counts", "parts", "limit")
+
+    def __init__(self, limit: int) -> None:
+        self.counts, self.parts, self.limit = Counter(), {}, limit
+
+    def add(self, keys: np.ndarray, words: int) -> None:
+        """Count sorted keys of so many words."""
+        if self.parts:
+            shift = WORD_BITS * (words - 1)
+            firsts = np.array(sorted(self.parts), np.int64)
+            starts, ends = np.searchsorted(keys, firsts << shift), np.searchsorted(keys, firsts + 1 << shift)
+            here = np.ones(len(keys), bool)
+            for first, start, end in zip(firsts.tolist(), starts.tolist(), ends.tolist()):
+                if start < end:
+                    self.parts[first].add(keys[start:end] & (1 << shift) - 1, words - 1)
+                    here[start:end] = False
+            keys = keys[here]
+        self.counts.update(keys.tolist())
+        if words > 1 and len(self.counts) > self.limit:
+            self._burst(WORD_BITS * (words - 1))
+
+    def _burst(self, shift: int) -> None:
+        keys = np.fromiter(self.counts, np.int64, len(self.counts))
+        firsts, entries = np.unique(keys >> shift, return_counts=True)
+        large = firsts[entries * BURST_SHARE > self.limit]
+        for key in keys[np.isin(keys >> shift, large)].tolist():
             first = key >> shift
-            part = self.parts.get(first) or self.parts.setdefault(first, Container())
-            part.counts[key & ((1 << shift) - 1)] = count
-        self.counts = None
+            part = self.parts.get(first) or self.parts.setdefault(first, Container(self.limit))
+            part.counts[key & (1 << shift) - 1] = self.counts.pop(key)
+        if len(self.counts) > self.limit // 2:
+            self.limit *= 2  # many first words with few entries each
 
     def size(self) -> int:
-        return len(self.counts) if self.parts is None else sum(part.size() for part in self.parts.values())
+        return len(self.counts) + sum(part.size() for part in self.parts.values())
 
-    def entries(self, words: int) -> Iterator[tuple[int, int]]:
-        if self.parts is None:
-            yield from self.counts.items()
-            return
-        for first, part in self.parts.items():
-            for key, count in part.entries(words - 1):
-                yield first << WORD_BITS * (words - 1) | key, count
-
-
-def add_parts(parts: dict[int, Container], firsts: np.ndarray, keys: np.ndarray, words: int, burst: int) -> int:
-    """Count each key in the container of its first word; equal first words stand together."""
-    starts = np.flatnonzero(np.concatenate(([True], firsts[1:] != firsts[:-1]))) if len(firsts) else []
-    new = 0
-    for first, start, end in zip(firsts[starts].tolist(), starts, [*starts[1:], len(firsts)]):
-        part = parts.get(first) or parts.setdefault(first, Container())
-        new += part.add(keys[start:end], words, burst)
-    return new
+    def runs(self, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keys and counts of each subtree, sorted."""
+        keys = np.fromiter(self.counts, np.int64, len(self.counts))
+        order = np.argsort(keys)
+        yield keys[order], np.fromiter(self.counts.values(), np.int64, len(keys))[order]
+        for first, part in sorted(self.parts.items()):
+            for keys, counts in part.runs(words - 1):
+                yield first << WORD_BITS * (words - 1) | keys, counts
 
 
 class PhraseTrie:
-    """Counts of phrases of one size. Single words all stand under the number 0."""
+    """Counts of phrases of one size. Those of more than three words stand under their first one, others under the number 0."""
 
-    def __init__(self, size: int, burst: int = BURST, most: int = MAX_ENTRIES) -> None:
-        self.size, self.burst, self.most = size, burst, most
-        self.roots: dict[int, Container] = {}
-        self.entries = 0
+    def __init__(self, size: int, burst: int) -> None:
+        self.size, self.burst, self.roots = size, burst, {}
 
     def add(self, phrases: list[np.ndarray]) -> None:
         """Count phrases, given as one array for each place in them."""
-        first, *others = phrases if self.size > 1 else [np.zeros_like(phrases[0]), *phrases]
+        first, *others = phrases if self.size > 3 else [np.zeros_like(phrases[0]), *phrases]
         keys = np.zeros_like(first)
         for numbers in others:
             keys = keys << WORD_BITS | numbers
-        order = np.lexsort((keys, first))
-        self.entries += add_parts(self.roots, first[order], keys[order], len(others), self.burst)
-
-    def spill(self, everything: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
-        """Take out the largest subtrees, until half of the entries are left, or all: phrases and counts."""
-        keep, firsts, keys, counts = 0 if everything else self.most // 2, [], [], []
-        words = max(1, self.size - 1)
-        for first, root in sorted(self.roots.items(), key=lambda item: -item[1].size()):
-            if self.entries <= keep:
-                break
-            before = len(keys)
-            for key, count in root.entries(words):
-                keys.append(key)
-                counts.append(count)
-            firsts.append((first, len(keys) - before))
-            self.entries -= len(keys) - before
-            del self.roots[first]
-        packed = np.array(keys, np.int64)
-        columns = [packed >> WORD_BITS * (words - 1 - i) & ((1 << WORD_BITS) - 1) for i in range(words)]
-        if self.size > 1:
-            columns.insert(0, np.repeat([f for f, _ in firsts], [n for _, n in firsts]).astype(np.int64))
-        return columns, np.array(counts, np.int64)
-
-
-def phrase_marks(marks: np.ndarray, phrases: list[np.ndarray]) -> np.ndarray:
-    """64 bits for each phrase, from those of its words turned by their place."""
+        order = np.lexsort((keys, first)) if self.size > 3 else np.argsort(keys)
+        first, keys = first[order], keys[order]
+        starts = np.flatnonzero(np.diff(first, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(first)]):
+            root = self.roots.get(int(first[start])) or self.roots.setdefault(int(first[start]), Container(self.burst))
+            root.add(keys[start:end], len(others))
+
+    def entries(self) -> int:
+        return sum(root.size() for root in self.roots.values())
+
+    def spill(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """Take out all subtrees, each as a sorted run: phrases, as one array for each place, and counts."""
+        words = self.size - 1 if self.size > 3 else self.size
+        runs = [(first, *run) for first, root in sorted(self.roots.items()) for run in root.runs(words)]
+        self.roots = {}
+        keys, counts = (np.concatenate([np.array([], np.int64), *(run[i] for run in runs)]) for i in (1, 2))
+        places = [keys >> WORD_BITS * (words - 1 - i) & (1 << WORD_BITS) - 1 for i in range(words)]
+        if self.size > 3:
+            places.insert(0, np.repeat([run[0] for run in runs], [len(run[1]) for run in runs]).astype(np.int64))
+        return places, counts
+
+
+def phrase_marks(numbers: WordNumbers, phrases: list[np.ndarray]) -> np.ndarray:
+    """64 bits for each phrase, from those of its words turned by their place. The language plays no part."""
+    marks = np.array(numbers.marks, np.uint64)
     found = marks[phrases[0]]
-    for place, numbers in enumerate(phrases[1:], 1):
-        word = marks[numbers]
+    for place, words in enumerate(phrases[1:], 1):
+        word = marks[words]
         found = found ^ (word << np.uint64(16 * place) | word >> np.uint64(64 - 16 * place))
     return found
 
 
-def phrase_filter(phrases: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A table of 2^bits bits with those of all ``phrases`` set, at the places that ``phrase_marks`` gives."""
-
-    def turned(word: Column, place: Column) -> Column:
-        mark = F.xxhash64(word)
-        by_place = [mark, *(F.shiftleft(mark, 16 * i).bitwiseOR(F.shiftrightunsigned(mark, 64 - 16 * i)) for i in (1, 2))]
-        return F.when(place == 0, by_place[0]).when(place == 1, by_place[1]).otherwise(by_place[2])
-
-    mark = F.aggregate(F.transform(F.split("phrase", " "), turned), F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-    place = F.shiftrightunsigned(mark, 64 - bits)
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
-    filled = phrases.groupBy(F.shiftrightunsigned(place, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
-    table = np.zeros(1 << bits - 6, np.uint64)
-    table[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return table
+@dataclass
+class PhraseFilter:
+    """Phrases of ``size`` words that may be frequent, as a bit table of their marks, and the marks of very frequent ones."""
 
+    size: int
+    table: np.ndarray
+    heavy: np.ndarray = field(default_factory=lambda: np.array([], np.uint64))
 
-def _in_filter(table: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    place = marks >> np.uint64(64 - (len(table).bit_length() + 5))
-    return table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
-
-def text_words(text: bytes) -> Iterator[list[bytes]]:
-    """The words of a text with BREAK between its pieces and at its end, in lists of bounded size where it has pieces."""
+def text_parts(text: bytes) -> Iterator[bytes]:
+    """A text with its words and BREAK between spaces, in parts of bounded size where it has pieces."""
     text = text.lower().translate(TO_PIECES)  # bytes know only A-Z as upper case
     start = 0
     while start < len(text):
-        end = text.find(BREAK, start + CHUNK_BYTES)
+        end = text.find(BREAK, start + PART_BYTES)
         end = len(text) if end < 0 else end
-        yield [*text[start:end].replace(BREAK, b" " + BREAK + b" ").split(), BREAK]
+        yield text[start:end].replace(BREAK, b" " + BREAK + b" ")
         start = end
 
 
-def count_phrases(docs: DataFrame, size: int, known: np.ndarray | None = None, heavy: tuple[str, ...] = (), burst: int = BURST, most: int = MAX_ENTRIES) -> DataFrame:
-    """(lang, phrase, n) of all phrases of ``size`` words in ``docs`` (lang, text).
+def count_texts(
+    batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], known: PhraseFilter | None, burst: int, most: int
+) -> Iterator[tuple[WordNumbers, list[np.ndarray], np.ndarray]]:
+    """The phrase counts of one task as sorted runs: numbered words, phrases and counts. Batches hold languages and texts."""
+    numbers, tries, held, waiting = WordNumbers(), [PhraseTrie(size, burst) for size in sizes], {}, 0
+
+    def add() -> None:
+        end = np.zeros(max(sizes), np.int64)
+        ids = np.concatenate([x for lang, parts in held.items() for x in (numbers.number(lang, (b" " + BREAK + b" ").join(parts)), end)])
+        size = known.size if known else 1
+        places = [ids[i : len(ids) - size + 1 + i] for i in range(size)]
+        begins = np.logical_and.reduce([p != 0 for p in places])
+        if known:
+            at = np.flatnonzero(begins)
+            begins[at] = may_hold(known.table, phrase_marks(numbers, [p[at] for p in places]))
+        for trie in tries:
+            # A phrase consists of such parts, one word apart.
+            longer = trie.size - size
+            at = np.flatnonzero(np.logical_and.reduce([begins[i : len(begins) - longer + i] for i in range(longer + 1)]))
+            trie.add([ids[at + i] for i in range(trie.size)])
+
+    def spill() -> Iterator[tuple[WordNumbers, list[np.ndarray], np.ndarray]]:
+        for trie in tries:
+            places, counts = trie.spill()
+            for start in range(0, len(counts), RUN_ROWS):
+                yield numbers, [p[start : start + RUN_ROWS] for p in places], counts[start : start + RUN_ROWS]
+
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            for part in text_parts(text.as_py() or b""):
+                held.setdefault(lang, []).append(part)
+                waiting += len(part)
+                if waiting < RUN_BYTES:
+                    continue
+                add()
+                held, waiting = {}, 0
+                if len(numbers.words) > MAX_WORDS or sum(trie.entries() for trie in tries) > most:
+                    yield from spill()
+                if len(numbers.words) > MAX_WORDS:
+                    numbers = WordNumbers()
+    if held:
+        add()
+    yield from spill()
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
+
+
+def count_marks(docs: DataFrame, size: int, known: PhraseFilter, burst: int = BURST, most: int = MAX_ENTRIES) -> DataFrame:
+    """(mark, n): phrases of ``size`` words counted by their marks. Phrases that share one are counted together."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, places, counts in count_texts(batches, (size,), known, burst, most):
+            yield pa.record_batch({"mark": pa.array(phrase_marks(numbers, places).view(np.int64)), "n": pa.array(counts)})
+
+    return _texts(docs).mapInArrow(count, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n"))
+
 
-    With a filter of the phrases one word shorter, ``known``, only those that
-    consist of such phrases. ``heavy`` names prefixes to be merged in several partitions.
+def count_phrases(docs: DataFrame, sizes: tuple[int, ...], known: PhraseFilter | None = None, burst: int = BURST, most: int = MAX_ENTRIES) -> DataFrame:
+    """(lang, phrase, size, n) of all phrases in ``docs`` (lang, text) with one of ``sizes`` as their number of words.
+
+    With a filter, only phrases that consist of known ones.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, trie, held = WordNumbers(), PhraseTrie(size, burst, most), []
-
-        def add() -> None:
-            ids = np.concatenate([*held, np.zeros(size, np.int64)])
-            held.clear()
-            places = [ids[i : len(ids) - size + 1 + i] for i in range(size)]
-            whole = np.logical_and.reduce([p != 0 for p in places])
-            places = [p[whole] for p in places]
-            if known is not None:
-                marks = np.array(numbers.marks, np.uint64)
-                fit = _in_filter(known, phrase_marks(marks, places[:-1])) & _in_filter(known, phrase_marks(marks, places[1:]))
-                places = [p[fit] for p in places]
-            trie.add(places)
-
-        def run(everything: bool) -> Iterator[pa.RecordBatch]:
-            places, counts = trie.spill(everything)
-            words, langs = pa.array(numbers.words, pa.binary()).cast(pa.string()), pa.array(numbers.langs, pa.string())
+        for numbers, places, counts in count_texts(batches, sizes, known, burst, most):
+            words = pa.array(numbers.words, pa.binary()).cast(pa.string())
             texts = [words.take(pa.array(p)) for p in places]
-            prefix = pc.binary_join_element_wise(*texts[: max(1, size - 1)], " ")
-            slot = np.where(pc.is_in(prefix, pa.array(heavy, pa.string())), np.array(numbers.marks, np.uint64)[places[-1]] % SPREAD, 0)
-            found = pa.table({
-                "lang": langs.take(pa.array(places[0])), "prefix": prefix, "last": texts[-1] if size > 1 else pa.array([""] * len(counts), pa.string()),
-                "slot": pa.array(slot.astype(np.int32)), "n": pa.array(counts),
+            slot = np.zeros(len(counts), np.int32)
+            if known and len(places) > known.size:
+                heavy = np.isin(phrase_marks(numbers, places[: known.size]), known.heavy)
+                slot[heavy] = phrase_marks(numbers, places[-1:])[heavy] % np.uint64(SPREAD)
+            yield pa.record_batch({
+                "prefix": pc.binary_join_element_wise(pa.array(numbers.langs, pa.string()).take(pa.array(places[0])), pc.binary_join_element_wise(*texts[: max(1, len(texts) - 1)], " "), "\t"),
+                "last": texts[-1] if len(texts) > 1 else pa.array([""] * len(counts), pa.string()),
+                "slot": pa.array(slot), "n": pa.array(counts),
             })
-            yield from found.sort_by([("lang", "ascending"), ("prefix", "ascending"), ("last", "ascending")]).to_batches(max_chunksize=100_000)
-
-        waiting = 0
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                for words in text_words(text.as_py() or b""):
-                    held.append(numbers.number(lang, words))
-                    waiting += len(words)
-                    if waiting < RUN_WORDS:
-                        continue
-                    add()
-                    waiting = 0
-                    renumber = len(numbers.words) > MAX_WORDS
-                    if renumber or trie.entries > most:
-                        yield from run(renumber)
-                    if renumber:
-                        numbers = WordNumbers()
-        if held:
-            add()
-        if trie.entries:
-            yield from run(True)
-
-    texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    keys = ["lang", "prefix", "slot"]
-    merged = texts.mapInArrow(count, RUNS).repartition(*keys).groupBy(*keys, "last").agg(F.sum("n").alias("n"))
-    phrase = F.col("prefix") if size == 1 else F.concat_ws(" ", "prefix", "last")
-    return merged.select("lang", phrase.alias("phrase"), "n")
-
-
-def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
-    """(lang, phrase, size, n) of all phrases of up to ``longest`` words that occur ``least`` times, and (lang, n), the words of each language."""
-    words = count_phrases(docs, 1)
+
+    merged = _texts(docs).mapInArrow(count, RUNS).repartition("prefix", "slot").groupBy("prefix", "slot", "last").agg(F.sum("n").alias("n"))
+    # The language may hold a tab, the words don't.
+    start = F.substring_index("prefix", "\t", -1)
+    lang = F.substring(F.col("prefix"), F.lit(1), F.length("prefix") - F.length(start) - 1)
+    phrase = F.when(F.col("last") == "", start).otherwise(F.concat_ws(" ", start, "last"))
+    return merged.select(lang.alias("lang"), phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("size"), "n")
+
+
+def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
+    """(lang, phrase, size, n) of all phrases that occur ``least`` times, and (lang, n), the words of each language."""
+    words = count_phrases(docs, (1,))
     # All rare words of a language are one row.
-    tally = stored(words.groupBy("lang", F.when(F.col("n") >= least, F.col("phrase")).alias("phrase")).agg(F.sum("n").alias("n")))
+    frequent = F.when(F.col("n") >= least, F.col("phrase")).alias("phrase")
+    tally = stored(words.groupBy("lang", frequent, "size").agg(F.sum("n").alias("n")))
     totals = tally.groupBy("lang").agg(F.sum("n").alias("n"))
     total = tally.agg(F.sum("n")).first()[0] or 0
-    levels = [tally.where(F.col("phrase").isNotNull())]
-    for size in range(2, longest + 1):
-        shorter = levels[-1]
-        heavy = tuple(r.phrase for r in shorter.where(F.col("n") > HEAVY_SHARE * total).select("phrase").distinct().collect())
-        counted = count_phrases(docs, size, phrase_filter(shorter), heavy)
-        levels.append(stored(counted.where(F.col("n") >= least)))
-    sized = [level.select("lang", "phrase", F.lit(size).alias("size"), "n") for size, level in enumerate(levels, 1)]
-    phrases = sized[0]
-    for level in sized[1:]:
-        phrases = phrases.union(level)
-    return phrases, totals
+    single = tally.where(F.col("phrase").isNotNull())
+    pairs = stored(count_marks(docs, 2, PhraseFilter(1, bit_table(single, F.xxhash64("phrase")))).where(F.col("n") >= least))
+    heavy = pairs.where(F.col("n") > HEAVY_SHARE * total).select("mark").toArrow()["mark"].to_numpy().view(np.uint64)
+    longer = count_phrases(docs, LONGER, PhraseFilter(2, bit_table(pairs, F.col("mark")), heavy))
+    return single.union(stored(longer.where(F.col("n") >= least))), totals
 
 
 def mine_collocations(docs: DataFrame, least: int = LEAST_COUNT, per_language: int = PER_LANGUAGE) -> DataFrame:

@@ -8,8 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from geofleet.llm import collocations
+from geofleet.llm.bits import bit_table, may_hold
 
 SCHEMA = "doc_id long, lang string, text string, phrase string, n long"
 
@@ -69,34 +71,37 @@ def test_collocations_equal_plain_counting(spark, rows):
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4])
 def test_counts_survive_bursts_and_spills(spark, rows, size):
-    # Small runs: the trie bursts and spills many times.
-    trie, numbers = collocations.PhraseTrie(size, 5, 40), np.random.default_rng(1).integers(1, 9, (3000, size))
+    # Small tables: they burst and are spilled many times.
+    trie, numbers = collocations.PhraseTrie(size, 5), np.random.default_rng(1).integers(1, 9, (3000, size))
     got = Counter()
-    for part in np.array_split(numbers, 60):
+    for step, part in enumerate(np.array_split(numbers, 60)):
         trie.add(list(part.T))
-        while trie.entries > trie.most:
+        if step % 7 == 0 or step == 59:
             places, counts = trie.spill()
-            got.update({p: 0 for p in zip(*(c.tolist() for c in places))})
             for *p, n in zip(*(c.tolist() for c in places), counts.tolist()):
                 got[tuple(p)] += n
-    places, counts = trie.spill(True)
-    for *p, n in zip(*(c.tolist() for c in places), counts.tolist()):
-        got[tuple(p)] += n
-    assert got == Counter(map(tuple, numbers.tolist())) and trie.entries == 0
+    assert got == Counter(map(tuple, numbers.tolist())) and trie.entries() == 0
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    counted = collocations.count_phrases(docs, size, heavy=("ta", "ri ta"), burst=10, most=100)
+    counted = collocations.count_phrases(docs, (size,), burst=10, most=100)
     want = {(lang, " ".join(p)): n for (lang, p), n in plain_counts(rows).items() if len(p) == size}
     assert {(r.lang, r.phrase): r.n for r in counted.collect()} == want
 
 
-def test_filter_holds_every_phrase_and_few_others(spark):
-    phrases = [" ".join(f"w{i * j}" for j in range(1, 4)) for i in range(500)]
-    table = collocations.phrase_filter(spark.createDataFrame([(p,) for p in phrases], "phrase string"), 16)
-    numbers = collocations.WordNumbers()
-    for shift, expected in ((0, 1), (7, 0.05)):
-        ids = [numbers.number("en", [f"w{i * j + shift}".encode() for i in range(500)]) for j in range(1, 4)]
-        found = collocations._in_filter(table, collocations.phrase_marks(np.array(numbers.marks, np.uint64), ids))
-        assert found.all() if not shift else found.mean() < expected
+def test_phrases_of_known_pairs(spark, rows):
+    docs, numbers = spark.createDataFrame(rows, SCHEMA).repartition(3), collocations.WordNumbers()
+    ids = numbers.number("en", b"ta ri ri mo mo ta")
+    marks = collocations.phrase_marks(numbers, [ids[::2], ids[1::2]])
+    known = collocations.PhraseFilter(2, bit_table(spark.createDataFrame([(int(m),) for m in marks.view(np.int64)], "m long"), F.col("m")), marks[:2])
+    pairs = {("ta", "ri"), ("ri", "mo"), ("mo", "ta")}
+    want = {(lang, " ".join(p)): n for (lang, p), n in plain_counts(rows).items() if len(p) > 1 and set(zip(p, p[1:])) <= pairs}
+    assert {(r.lang, r.phrase): r.n for r in collocations.count_phrases(docs, (2, 3, 4), known).collect()} == want
+
+
+def test_bit_table_holds_every_hash_and_few_others(spark):
+    rows = spark.range(500).select(F.xxhash64("id").alias("hash"))
+    table, others = bit_table(rows, F.col("hash"), 16), spark.range(500, 5000).select(F.xxhash64("id").alias("hash"))
+    hashes = lambda df: df.toArrow()["hash"].to_numpy().view(np.uint64)
+    assert may_hold(table, hashes(rows)).all() and may_hold(table, hashes(others)).mean() < 0.02
 
 
 def test_empty_table(spark):
