@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geofleet.llm.bits import bit_table, may_hold
 from geofleet.llm.language_model import count_keys
 from geofleet.llm.texts import text_function
 
@@ -46,8 +47,8 @@ def terms(text: str) -> np.ndarray:
     return np.sort(np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64, len(words)))
 
 
-def choose_lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> np.ndarray:
-    """Sorted hashes of the terms within the band of document frequencies. Copies of a text count once."""
+def _count_terms(texts: DataFrame) -> DataFrame:
+    """(term, docs): how many of the texts have each term, in parts still to be added up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -66,24 +67,45 @@ def choose_lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MO
         if held:
             yield flush()
 
-    total = docs.select(F.xxhash64("text")).distinct().count()
-    counted = docs.select("text").distinct().mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    return texts.mapInArrow(count, "term long, docs long")
+
+
+def choose_lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> np.ndarray:
+    """Sorted hashes of the terms within the band of document frequencies. Copies of a text count once.
+
+    A bit table of the hashes of repeated texts tells which texts may have copies.
+    Only those are shuffled to be counted once; all others are counted where they are.
+    """
+    hashed = docs.select("text", F.xxhash64("text").alias("hash"))
+    copies = hashed.groupBy("hash").count()
+    total = copies.count()
+    table = bit_table(copies.where("count > 1"), F.col("hash"))
+    repeated = F.arrow_udf(lambda hashes: pa.array(may_hold(table, hashes.to_numpy(zero_copy_only=False).view(np.uint64))), "boolean")
+    marked = hashed.select("text", repeated("hash").alias("repeated"))
+    parts = _count_terms(marked.where(~F.col("repeated")).select("text")).union(
+        _count_terms(marked.where("repeated").select("text").distinct())
+    )
+    counted = parts.groupBy("term").agg(F.sum("docs").alias("docs"))
     # Two documents at least: what a single one has tells nothing about likeness.
     band = counted.where((F.col("docs") >= max(2, least * total)) & (F.col("docs") <= max(2, most * total)))
     return np.sort(band.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
+# A term is known at a scale if its draw is below the scale's limit.
+LIMITS = np.array([(1 << 64 - scale) - 1 for scale in range(SCALES)], np.uint64)
+
+
 def hash_slots(found: np.ndarray) -> str:
-    """For each scale and slot, the hash of those of the terms that it knows."""
+    """For each scale and slot, the hash of those of the terms that it knows, in the order of their draws."""
     if not len(found):
         return EMPTY * SLOTS * SCALES
     slots = []
     for slot in range(SLOTS):
         draw = (found ^ np.uint64(slot + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        draw = (draw ^ (draw >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        for scale in range(SCALES):
-            known = found[draw >> np.uint64(64 - scale) == 0] if scale else found
-            slots.append(xxhash.xxh3_64_hexdigest(known.tobytes())[:DIGITS] if len(known) else EMPTY)
+        draw = np.sort((draw ^ (draw >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93))
+        known, size = draw.tobytes(), draw.itemsize
+        for count in np.searchsorted(draw, LIMITS, "right").tolist():
+            slots.append(xxhash.xxh3_64_hexdigest(known[: count * size])[:DIGITS] if count else EMPTY)
     return "".join(slots[slot * SCALES + scale] for scale in range(SCALES) for slot in range(SLOTS))
 
 
