@@ -6,14 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time text: an ISO-8601 date, or a date-time with 'T' or a space,
-# optional seconds and fraction and an optional 'Z' or +-HH:MM offset.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
-ISO_DATE_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
+# optional seconds and fraction and an optional 'Z' or +-HH:MM offset. `\z` is the very
+# end: `$` would also match before a final line break.
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
+ISO_DATE_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})\z"
 # A date-time that ends with its minutes, but for a zone.
 NO_SECONDS = r"^(.{16})(Z|[+-].*)?$"
 # All digits: epoch milliseconds, however many leading zeros there are.
-EPOCH_MILLIS = r"^[0-9]+$"
+EPOCH_MILLIS = r"^[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -33,6 +33,9 @@ def test_event_times(spark):
         "2026-03-04 12:00+02:00": dt.datetime(2026, 3, 4, 10),
         "9" * 30: None,
         "2026-03-04T12": None,
+        "1772332398259\n": None,
+        "2026-03-04T12:00:01\n": None,
+        "2026-03-04T12:00:01Z\n": None,
     }
     rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", F.unix_micros(event_timestamp("t")).alias("us"))
     for row in rows.collect():
