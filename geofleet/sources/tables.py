@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +27,19 @@ def scan(spark: SparkSession, table: str, columns: tuple | None = None) -> DataF
     return df.select(*columns) if columns else df
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there, in whatever store its path names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def newest_batch(spark: SparkSession, path: str) -> int | None:
+    """The greatest ``batch_id`` that a folder of batches has, read from the folder names; None without one."""
+    if not folder_exists(spark, path):
+        return None
+    return spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a DataFrame that arrives in fewer partitions than the cluster has cores.
 

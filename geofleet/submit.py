@@ -1,4 +1,4 @@
-"""Jobs for ``spark-submit``: the ingest stream, the topic bridge, and any ready-made query.
+"""Jobs for ``spark-submit``: the ingest stream, the topic bridge, live map state, and any ready-made query.
 
     spark-submit geofleet/submit.py ingest \\
         --format kafka --option kafka.bootstrap.servers=broker:9092 \\
@@ -10,9 +10,12 @@
         --output-format kafka --sink-option kafka.bootstrap.servers=broker:9092 \\
         --checkpoint /shared/checkpoints/bridge
 
+    spark-submit geofleet/submit.py live silences \\
+        --path /landing/readings --output /shared/silences --checkpoint /shared/checkpoints/silences
+
     spark-submit geofleet/submit.py query map_refresh --data /data/fleet --output /results/map_refresh
 
-The ingest and bridge jobs run until stopped (or, with ``--available-now``,
+The ingest, bridge and live jobs run until stopped (or, with ``--available-now``,
 until the data at hand is processed) and resume from their checkpoints when
 submitted again; ``query`` runs one ready-made job and writes its result.
 """
@@ -24,6 +27,15 @@ import os
 import sys
 
 
+# Running states of the live map, with the columns that tell their rows apart.
+LIVE_KEYS = {
+    "silences": ["sensor_id", "day"],
+    "positions": ["sensor_id"],
+    "sensor_counts": ["sensor_id"],
+    "tile_counts": ["z", "x", "y"],
+}
+
+
 def _options(pairs: list[str]) -> dict:
     out = {}
     for pair in pairs or []:
@@ -60,13 +72,21 @@ def parse(argv: list[str]) -> argparse.Namespace:
     bridge.add_argument("--checkpoint", required=True)
     bridge.add_argument("--sink-option", action="append", help="sink option key=value")
 
+    live = jobs.add_parser("live", help="stored readings -> state of the live map, kept up to date in a folder")
+    live.add_argument("name", choices=[*LIVE_KEYS, "tile_history"], help="what to keep up to date")
+    live.add_argument("--format", default="parquet", help="file format of landed readings")
+    live.add_argument("--path", required=True, help="folder that readings land in")
+    live.add_argument("--output", required=True, help="folder of the state, read with geofleet.streaming.state or .history")
+    live.add_argument("--checkpoint", required=True)
+    live.add_argument("--zoom", type=int, default=10, help="map zoom of tile counts")
+
     query = jobs.add_parser("query", help="run a ready-made job over a folder of tables and write its result")
     query.add_argument("name", help="job name, e.g. map_refresh (see geofleet.plans.catalog)")
     query.add_argument("--data", required=True, help="folder of Parquet tables")
     query.add_argument("--output", required=True, help="where to write the result")
     query.add_argument("--output-format", default="parquet")
 
-    for job in (ingest, bridge):
+    for job in (ingest, bridge, live):
         job.add_argument("--option", action="append", help="source option key=value")
         job.add_argument("--trigger", help="processing-time trigger, e.g. '1 minute'")
         job.add_argument("--available-now", action="store_true", help="process what is there, then stop")
@@ -74,6 +94,23 @@ def parse(argv: list[str]) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def start_live(spark, args):
+    """Start the stream that keeps one state of the live map up to date."""
+    from geofleet.schema import STORED_READING
+    from geofleet.streaming import history, state
+
+    readings = spark.readStream.format(args.format).schema(STORED_READING).options(**_options(args.option)).load(args.path)
+    if args.name == "tile_history":
+        return history.start_tile_history(readings, args.output, args.checkpoint, args.zoom, trigger=_trigger(args))
+    build = {
+        "silences": state.running_presence,
+        "positions": state.live_positions,
+        "sensor_counts": state.running_entity_counts,
+        "tile_counts": lambda rows: state.running_tile_counts(rows, args.zoom),
+    }[args.name]
+    return state.start_changes(build(readings), args.output, args.checkpoint, _trigger(args), keys=LIVE_KEYS[args.name])
+
+
 def main(argv: list[str] | None = None, spark=None):
     """Run the job named on the command line; returns its streaming query, if any."""
     from geofleet.schema import DEVICE_MESSAGE
@@ -95,6 +132,8 @@ def main(argv: list[str] | None = None, spark=None):
         source = LogSource(args.format, path=args.path, glob=args.glob, options=options)
         records = read_log_stream(spark, source, [args.topic] if source.is_kafka else None, args.max_per_trigger)
         query = start_ingest(records, args.table, f"{args.table}_rejects", args.checkpoint, args.topic, _trigger(args))
+    elif args.job == "live":
+        query = start_live(spark, args)
     else:
         reader = spark.readStream.format(args.format).schema(DEVICE_MESSAGE).options(**options)
         messages = reader.load(args.path)

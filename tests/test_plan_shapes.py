@@ -59,7 +59,7 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 def test_time_filter_prunes_day_partitions_of_a_stored_table(spark, sf0001):
     from geofleet.operators.ranking import latest_positions
-    from geofleet.session import run_database
+    from geofleet.session import run_database, run_dir
     from geofleet.sinks import tables as TB
 
     table = f"{run_database(spark, 'pruning')}.sensor_data"
@@ -77,7 +77,7 @@ def test_time_filter_prunes_day_partitions_of_a_stored_table(spark, sf0001):
 
 
 TOP_N_JOBS = [M.map_refresh, M.recent_readings, M.latest_positions_text, TL.points_by_tile, TL.latest_positions_by_tile,
-              RQ.answer_view_requests, RQ.refresh_snapshots]
+              RQ.refresh_snapshots]
 
 
 @pytest.mark.parametrize("job", TOP_N_JOBS, ids=[j.__name__ for j in TOP_N_JOBS])
@@ -88,10 +88,18 @@ def test_top_n_is_limited_before_the_shuffle(spark, job, sf0001):
     assert plan.count("WindowGroupLimit") >= 2 and "Exchange" in plan.split("WindowGroupLimit")[1]
 
 
+def test_newest_matches_are_found_before_the_shuffle(spark, sf0001):
+    """Each task sends one row per request and sensor: the newest of what it has."""
+    plan = RQ.answer_view_requests(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    answer = plan[: plan.index("partial_max(newest")]
+    assert answer.count("Exchange") == 1 and "Join" not in answer
+
+
 def test_requests_on_a_stored_table_match_the_parquet_answer(spark, sf0001):
-    from geofleet.operators.requests import answer_requests, data_days
+    from geofleet.operators.requests import data_days
+    from geofleet.operators.summaries import answer_requests, summarise_readings
     from geofleet.plans.requests import answer_view_requests
-    from geofleet.session import run_database
+    from geofleet.session import run_database, run_dir
     from geofleet.sinks import tables as TB
     from tests.helpers import spark_rows
 
@@ -105,4 +113,8 @@ def test_requests_on_a_stored_table_match_the_parquet_answer(spark, sf0001):
     lo, hi = data_days(stored)
     assert lo is not None and hi > lo
     requests = spark.read.parquet(f"{sf0001}/view_requests.parquet")
-    assert spark_rows(answer_requests(requests, stored)) == spark_rows(answer_view_requests(spark, sf0001))
+    want = spark_rows(answer_view_requests(spark, sf0001))
+    assert spark_rows(answer_requests(requests, stored)) == want
+    summaries = f"{run_dir(spark, 'summaries')}"
+    summarise_readings(stored).write.parquet(summaries)
+    assert spark_rows(answer_requests(requests, stored, spark.read.parquet(summaries))) == want
