@@ -17,6 +17,8 @@ from geofleet.schema import STORED_COLUMNS
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++).
 # One per cent keeps estimates well inside five per cent of the exact count.
 SKETCH_RSD = 0.01
+# Stored sketches have 2^14 registers (16 KB), for a standard error of 0.8 per cent.
+SKETCH_SIZE = 14
 
 
 def entity_counts(passing: DataFrame, key: str = "sensor_id", name: str = "readings") -> DataFrame:
@@ -75,3 +77,22 @@ def daily_sensor_estimates(readings: DataFrame, rsd: float = SKETCH_RSD) -> Data
     return valid.groupBy(utc_date("event_time").alias("day")).agg(
         F.approx_count_distinct("sensor_id", rsd).alias("sensors")
     )
+
+
+def daily_sensor_sketches(readings: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """(day, sensors): a mergeable sketch of the distinct sensors that reported on each UTC day, made to be stored."""
+    valid = readings.where(F.col("event_time").isNotNull() & F.col("sensor_id").isNotNull())
+    return valid.groupBy(utc_date("event_time").alias("day")).agg(F.hll_sketch_agg("sensor_id", size).alias("sensors"))
+
+
+def active_sensors(sketches: DataFrame, ranges: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """For each day with a sketch, about how many sensors reported in the days up to it: day, sensors_7d, sensors_28d.
+
+    Only stored sketches are read, one for each day. Several of one day, as from
+    several loads, are merged.
+    """
+    daily = sketches.groupBy("day").agg(F.hll_union_agg("sensors").alias("sensors"))
+    counted = daily.select("day", F.explode(F.sequence(F.lit(0), F.lit(max(ranges) - 1))).alias("age"), "sensors")
+    within = lambda days: F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("sensors"))))
+    rolled = counted.groupBy(F.date_add("day", F.col("age")).alias("day")).agg(*(within(d).alias(f"sensors_{d}d") for d in ranges))
+    return rolled.join(daily.select("day"), "day", "left_semi")

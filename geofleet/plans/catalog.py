@@ -38,6 +38,8 @@ JOBS = {
     "answer_view_requests": request_jobs.answer_view_requests,
     "view_request_tiles": request_jobs.view_request_tiles,
     "refresh_snapshots": request_jobs.refresh_snapshots,
+    "nearest_sensors": request_jobs.nearest_sensors,
+    "did_you_mean": request_jobs.did_you_mean,
     "sequence_time": track_jobs.sequence_time,
     "reconstruct_tracks": track_jobs.reconstruct_tracks,
     "sensor_tracks": track_jobs.sensor_tracks,
@@ -46,6 +48,9 @@ JOBS = {
     "hourly_tracks": track_jobs.hourly_tracks,
     "sensor_trips": track_jobs.sensor_trips,
     "sensor_encounters": track_jobs.sensor_encounters,
+    "sensor_areas": track_jobs.sensor_areas,
+    "common_routes": track_jobs.common_routes,
+    "simplified_tracks": track_jobs.simplified_tracks,
     "status_with_position": track_jobs.status_with_position,
     "ingest_quality": message_jobs.ingest_quality,
     "inspect_payloads": message_jobs.inspect_payloads,
@@ -59,6 +64,7 @@ JOBS = {
     "batch_ingest": store_jobs.batch_ingest,
     "ingest_rejects": store_jobs.ingest_rejects,
     "device_to_index": store_jobs.device_to_index,
+    "active_sensors": store_jobs.active_sensors,
     "describe_fields": store_jobs.describe_fields,
     "index_setup": store_jobs.index_setup,
     "stream_ingest": stream_jobs.stream_ingest,

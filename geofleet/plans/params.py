@@ -44,3 +44,16 @@ MAX_SPEED_KMH = 300.0
 
 # The log topic that battery messages arrive on.
 STATUS_TOPIC = "device-status"
+
+# Sensors listed for each recorded refresh by the dispatch search.
+NEAREST = 10
+
+# Ranges of days of the fleet activity report.
+ACTIVE_RANGES = (7, 28)
+
+# Zoom levels that daily tracks are thinned for.
+TRACK_ZOOMS = (4, 8, 12)
+
+# Common routes: the zoom of their tiles, and how many sensors must have travelled one.
+ROUTE_ZOOM = 11
+ROUTE_SENSORS = 3

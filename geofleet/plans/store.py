@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geofleet.operators import aggregates as A
 from geofleet.operators import routing
 from geofleet.plans import params as P
 from geofleet.schema import MAPPING_TYPES, STORED_COLUMNS, UNAGGREGATABLE_TYPES
@@ -74,6 +75,13 @@ def remove_repeats(spark, data_dir) -> DataFrame:
     return scan(spark, table, STORED_COLUMNS)
 
 
+def active_sensors(spark, data_dir, ranges=P.ACTIVE_RANGES) -> DataFrame:
+    """Store a sketch of each day's sensors, and count active sensors over ranges of days from the stored sketches."""
+    table = f"{run_database(spark, 'active_sensors')}.daily_sensors"
+    TB.write_batch(A.daily_sensor_sketches(spread(read_table(spark, data_dir, "sensor_index"))).withColumnRenamed("day", "day_of_readings"), table)
+    return A.active_sensors(scan(spark, table, ("day_of_readings", "sensors")).withColumnRenamed("day_of_readings", "day"), ranges)
+
+
 def drop_table(spark, data_dir) -> DataFrame:
     """Store the readings as sensor_data, drop it, and report whether it is still there."""
     table = _stored_index(spark, data_dir, "drop_table")
