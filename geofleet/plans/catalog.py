@@ -49,6 +49,7 @@ JOBS = {
     "sensor_trips": track_jobs.sensor_trips,
     "sensor_encounters": track_jobs.sensor_encounters,
     "sensor_areas": track_jobs.sensor_areas,
+    "gathering_places": track_jobs.gathering_places,
     "common_routes": track_jobs.common_routes,
     "simplified_tracks": track_jobs.simplified_tracks,
     "status_with_position": track_jobs.status_with_position,

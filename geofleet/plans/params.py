@@ -57,3 +57,7 @@ TRACK_ZOOMS = (4, 8, 12)
 # Common routes: the zoom of their tiles, and how many sensors must have travelled one.
 ROUTE_ZOOM = 11
 ROUTE_SENSORS = 3
+
+# Gathering places: how near readings must be, and how many make a spot dense.
+PLACE_REACH_M = 300.0
+PLACE_READINGS = 5
