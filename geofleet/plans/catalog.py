@@ -65,6 +65,7 @@ JOBS = {
     "batch_ingest": store_jobs.batch_ingest,
     "ingest_rejects": store_jobs.ingest_rejects,
     "device_to_index": store_jobs.device_to_index,
+    "thin_old_readings": store_jobs.thin_old_readings,
     "active_sensors": store_jobs.active_sensors,
     "describe_fields": store_jobs.describe_fields,
     "index_setup": store_jobs.index_setup,

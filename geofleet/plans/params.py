@@ -61,3 +61,6 @@ ROUTE_SENSORS = 3
 # Gathering places: how near readings must be, and how many make a spot dense.
 PLACE_REACH_M = 300.0
 PLACE_READINGS = 5
+
+# Readings before this day are thinned to one position per sensor and hour.
+THIN_BEFORE = "2026-03-15"

@@ -10,6 +10,7 @@ from geofleet.operators import routing
 from geofleet.plans import params as P
 from geofleet.schema import MAPPING_TYPES, STORED_COLUMNS, UNAGGREGATABLE_TYPES
 from geofleet.session import ensure_utc, run_database
+from geofleet.sinks import rewrites
 from geofleet.sinks import tables as TB
 from geofleet.sources.tables import read_table, scan, spread
 from geofleet.streaming.ingest import ingest_batch
@@ -75,6 +76,14 @@ def remove_repeats(spark, data_dir) -> DataFrame:
     return scan(spark, table, STORED_COLUMNS)
 
 
+def thin_old_readings(spark, data_dir, cut=P.THIN_BEFORE) -> DataFrame:
+    """Store the readings, thin those before the cut to one per sensor and hour, and read the table."""
+    table = _stored_index(spark, data_dir, "thin_old_readings")
+    rewrites.thin_old_readings(spark, table, cut)
+    rewrites.drop_replaced(spark, table)
+    return scan(spark, table, STORED_COLUMNS)
+
+
 def active_sensors(spark, data_dir, ranges=P.ACTIVE_RANGES) -> DataFrame:
     """Store a sketch of each day's sensors, and count active sensors over ranges of days from the stored sketches."""
     table = f"{run_database(spark, 'active_sensors')}.daily_sensors"
@@ -160,3 +169,17 @@ SELECT DISTINCT index_name, position, field_name, field_type, {_DATA_TYPE} AS da
          AS time_field
 FROM field_mappings
 """
+
+THINNED_ROWS_SQL = """
+WITH rows AS (
+  SELECT *, coalesce(event_time < TIMESTAMPTZ '2026-03-15 00:00:00+00' AND sensor_id IS NOT NULL
+      AND isfinite(geolocation.lat) AND isfinite(geolocation.lon), false) AS old FROM sensor_index
+)
+SELECT event_id, event_time, sensor_id, sensor_name, sensor_type, latitude, longitude, geolocation FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, date_trunc('hour', event_time)
+      ORDER BY event_time DESC, event_id DESC NULLS LAST, geolocation.lat DESC, geolocation.lon DESC, latitude DESC NULLS LAST,
+      longitude DESC NULLS LAST, sensor_name DESC NULLS LAST, sensor_type DESC NULLS LAST) AS age FROM rows WHERE old
+) WHERE age = 1
+UNION ALL
+SELECT event_id, event_time, sensor_id, sensor_name, sensor_type, latitude, longitude, geolocation FROM rows WHERE NOT old
+"""
