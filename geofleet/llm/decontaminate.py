@@ -8,8 +8,10 @@ whole of a shorter item.
 
 from __future__ import annotations
 
+import json
 import math
 import re
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -17,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geofleet.llm.arrays import map_array, save_array
 from geofleet.llm.texts import text_function
+from geofleet.session import run_dir
 from geofleet.sources.tables import read_table
 
 WINDOW = 10
-# Items are matched in blocks of at most this many bytes; each block is sent to every executor.
+# Items are matched in blocks of about this many bytes.
 BLOCK_BYTES = 16_000_000
 # A document with a larger share of leaked words is dropped, from others the leaks are cut out.
 MAX_COVERAGE = 0.5
@@ -44,7 +48,7 @@ def split_words(text: str) -> list[bytes]:
 class ItemAutomaton:
     """Generalised suffix automaton over the word sequences of test items."""
 
-    def __init__(self, items: tuple[tuple[str, str], ...], window: int) -> None:
+    def __init__(self, items: tuple[tuple[str | None, str], ...], window: int) -> None:
         self.window = window
         self.numbers: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -139,41 +143,57 @@ class ItemAutomaton:
         return spans, items
 
 
-@lru_cache(maxsize=4)
-def _automaton(items: tuple[tuple[str, str], ...], window: int) -> ItemAutomaton:
-    return ItemAutomaton(items, window)
+@dataclass(frozen=True)
+class ItemBlocks:
+    """Test items in a shared folder, in blocks that workers load one at a time."""
+
+    folder: str
+    count: int
 
 
-def _match_texts(texts: list[str], items: tuple, window: int) -> pa.Array:
-    automaton, rows = _automaton(items, window), []
-    for text in texts:
-        words = split_words(text)
-        spans, found = automaton.match(words)
-        rows.append({"n_words": len(words), "spans": [{"first": a, "last": b} for a, b in spans], "items": sorted(found)})
-    return pa.array(rows, RESULT_TYPE)
+@lru_cache(maxsize=4)
+def _automaton(blocks: ItemBlocks, block: int, window: int) -> ItemAutomaton:
+    stored = map_array(blocks.folder, f"items-{block}", "u1").tobytes()
+    return ItemAutomaton(tuple((i["item_id"], i["text"]) for i in json.loads(stored or b"[]")), window)
 
 
-def item_blocks(items: DataFrame) -> list[tuple[tuple[str, str], ...]]:
-    """The items (item_id, text) in blocks of about BLOCK_BYTES; repeated rows count once."""
-    rows = items.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.where("item_id IS NOT NULL").distinct()
+def store_items(items: DataFrame) -> ItemBlocks:
+    """Write the items (item_id, text) to a new shared folder in blocks of about BLOCK_BYTES; repeated rows count once."""
+    rows = items.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     size = rows.agg(F.sum(F.octet_length("text") + 50)).first()[0] or 0
-    count = max(1, math.ceil(size / BLOCK_BYTES))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [tuple((r.item_id, r.text) for r in rows.where(block == b).orderBy("item_id", "text").collect()) for b in range(count)]
+    blocks = ItemBlocks(run_dir(items.sparkSession, "test-items"), max(1, math.ceil(size / BLOCK_BYTES)))
+
+    def write(key: tuple, table: pa.Table) -> pa.Table:
+        found = json.dumps(table.select(["item_id", "text"]).to_pylist()).encode()
+        save_array(blocks.folder, f"items-{key[0].as_py()}", np.frombuffer(found, np.uint8))
+        return pa.table({"items": [len(table)]})
+
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks.count)).alias("block")
+    rows.select("item_id", "text", block).groupBy("block").applyInArrow(write, "items long").agg(F.sum("items")).collect()
+    return blocks
+
+
+def _match_texts(texts: list[str], blocks: ItemBlocks, window: int) -> list[dict]:
+    """Number of words, spans (first and last word, per block of items) and items that leaked, for each text."""
+    words = [split_words(text) for text in texts]
+    rows = [{"n_words": len(w), "spans": [], "items": set()} for w in words]
+    for block in range(blocks.count):
+        automaton = _automaton(blocks, block, window)
+        for row, own in zip(rows, words):
+            spans, found = automaton.match(own)
+            row["spans"] += [{"first": a, "last": b} for a, b in spans]
+            row["items"] |= found
+    return [{**row, "items": sorted(i for i in row["items"] if i is not None)} for row in rows]
 
 
 def leaks(text: Column, items: DataFrame, window: int = WINDOW) -> Column:
     """Struct of n_words, spans (first and last word, per block of items) and items that leaked into a text.
 
     Null and empty texts have no words. Any number of items is handled, block by block.
+    The words of an item without an id leak like others, but it has no name to list.
     """
-    matched = [text_function(lambda t, b=block: _match_texts(t, b, window), RESULT)(text) for block in item_blocks(items)]
-    return F.struct(
-        matched[0]["n_words"].alias("n_words"),
-        F.flatten(F.array(*(m["spans"] for m in matched))).alias("spans"),
-        F.flatten(F.array(*(m["items"] for m in matched))).alias("items"),
-    )
+    blocks = store_items(items)
+    return text_function(lambda texts: pa.array(_match_texts(texts, blocks, window), RESULT_TYPE), RESULT)(text)
 
 
 def leaked_words(spans: Column) -> Column:
@@ -192,21 +212,19 @@ def cut_spans(text: str, spans: list) -> str:
     return "".join([*kept, text[at:]])
 
 
-def _cut_texts(texts: list[str], blocks: list[tuple], window: int) -> pa.Array:
+def _cut_texts(texts: list[str], blocks: ItemBlocks, window: int) -> pa.Array:
     """Words, leaked words and, for texts with leaks, the text without them."""
-    automata, rows = [_automaton(block, window) for block in blocks], []
-    for text in texts:
-        words = split_words(text)
-        spans = [{"first": a, "last": b} for automaton in automata for a, b in automaton.match(words)[0]]
-        hit = len(set().union(*(range(s["first"], s["last"] + 1) for s in spans)))
-        rows.append({"n_words": len(words), "n_hit": hit, "rest": cut_spans(text, spans) if hit else None})
+    rows = []
+    for text, found in zip(texts, _match_texts(texts, blocks, window)):
+        hit = len(set().union(*(range(s["first"], s["last"] + 1) for s in found["spans"])))
+        rows.append({"n_words": found["n_words"], "n_hit": hit, "rest": cut_spans(text, found["spans"]) if hit else None})
     return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("rest", pa.string())]))
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """Documents without leaked passages: the passages are cut out of the text, and a
     document of which they cover more than ``max_coverage`` is dropped. Keeps all columns."""
-    blocks = item_blocks(items)
+    blocks = store_items(items)
     cut = text_function(lambda texts: _cut_texts(texts, blocks, window), "struct<n_words: long, n_hit: long, rest: string>")
     # Taken for deterministic, the function would run once for the filter and again for the result.
     marked = docs.select(F.struct("*").alias("doc"), cut.asNondeterministic()(F.col("text")).alias("leak"))

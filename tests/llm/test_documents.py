@@ -83,7 +83,8 @@ def test_language_model_equals_plain_counts(docs, rows, tmp_path, monkeypatch):
 
 def test_leaks_equal_plain_search_and_are_cut(spark, docs, rows, monkeypatch):
     passages = [rows[5][1], "short one", " ".join(rows[9][1].split()[:12]), None, rows[5][1]]
-    items = spark.createDataFrame([(i, t) for i, t in enumerate(passages)], "item_id int, text string")
+    # The second one has no id.
+    items = spark.createDataFrame([(i if i != 1 else None, t) for i, t in enumerate(passages)], "item_id int, text string")
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 300)  # several blocks
     extra = spark.createDataFrame([(1000, f"A {passages[2]}. And a SHORT, one! more " + "word " * 40, "xx", "own")], SCHEMA)
     both = docs.union(extra)
@@ -102,6 +103,7 @@ def test_leaks_equal_plain_search_and_are_cut(spark, docs, rows, monkeypatch):
     found = both.select("doc_id", decontaminate.leaks(both.text, items).alias("leak"))
     got = {r.doc_id: r.n for r in found.select("doc_id", decontaminate.leaked_words(found.leak.spans).alias("n")).collect()}
     assert got == want and want[1000] == 14
+    assert found.where("doc_id = 1000").first().leak["items"] == ["2"]
     clean = {r.doc_id: r for r in decontaminate.remove_leaks(both, items).collect()}
     assert clean[1000].text.startswith("A . And a ! more") and 5 not in clean and clean[0].blob_id == "own"
 
@@ -168,6 +170,19 @@ def test_quality_threshold_of_a_rare_language_comes_from_all_its_trusted_texts(s
         assert threshold == pytest.approx(np.quantile(means, quality.QUANTILE) + quality.SLACK, abs=1e-4)
 
 
+def test_quality_tells_emoji_from_letters():
+    keys = lambda text: set(quality.four_grams([text])[0].tolist())
+    assert not keys("\U0001f600") & keys("\uf600") and len(keys("a\U0001f600\U0001f601b")) == 4
+
+
+def test_bigram_counts_beyond_32_bits(tmp_path):
+    folder, key = str(tmp_path), np.array([1 << 32 | 2, 5 << 32 | 6])
+    for name, values in (("bigrams", key), ("bigram-counts", np.array([7, 8], np.uint32)), ("bigram-high-counts", np.array([3, 0], np.uint32))):
+        language_model.save_array(folder, f"{name}-0", values)
+    model = language_model.BigramModel(folder, (9,), 1, 1)
+    assert model.count_bigrams(np.array([1, 5, 1]), np.array([2, 6, 3]), np.zeros(3, np.int64)).tolist() == [(3 << 32) + 7, 8, 0]
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(6)
     toxic = [i % 5 == 0 for i in range(400)]
