@@ -33,6 +33,7 @@ from geofleet.sources.tables import read_table
 BIGRAM_SHARD = 24_000_000
 WORD_SHARD = 96_000_000
 # A word with more than this share of all tokens has its followers spread.
+MOST_WORDS = 1 << 31
 FREQUENT = 0.001
 # Tokens counted in memory before a task sends them on.
 FLUSH = 2_000_000
@@ -146,16 +147,16 @@ class BigramModel:
         found, shards, keys = np.zeros(len(first), np.int64), self.bigram_shard(first, second, first_counts), first << 32 | second
         if "_bigrams" not in self.__dict__:
             self.__dict__["_bigrams"] = [
-                (map_array(self.folder, f"bigrams-{s}", "i8"), map_array(self.folder, f"bigram-counts-{s}", "u4"))
+                (map_array(self.folder, f"bigrams-{s}", "i8"), map_array(self.folder, f"bigram-counts-{s}", "u4"), map_array(self.folder, f"bigram-high-counts-{s}", "u4"))
                 for s in range(self.bigram_shards)
             ]
         order = np.lexsort((keys, shards))
         ends = np.searchsorted(shards[order], np.arange(self.bigram_shards + 1))
-        for (known, counts), a, b in zip(self.__dict__["_bigrams"], ends, ends[1:]):
+        for (known, counts, high), a, b in zip(self.__dict__["_bigrams"], ends, ends[1:]):
             own = order[a:b]
             if len(known) and len(own):
                 at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-                found[own] = np.where(known[at] == keys[own], counts[at], 0)
+                found[own] = np.where(known[at] == keys[own], counts[at] + ((high[at].astype(np.int64) << 32) if len(high) else 0), 0)
         return found
 
     def score(self, texts: list[str]) -> pa.Array:
@@ -238,6 +239,8 @@ def train_bigram_model(docs: DataFrame, folder: str) -> BigramModel:
     sizes = {r.shard: r for r in written.collect()}
     word_sizes = tuple(sizes[s].words if s in sizes else 0 for s in range(word_shards))
     model = BigramModel(folder, word_sizes, bigram_shards, sum(r.tokens for r in sizes.values()))
+    if model.words >= MOST_WORDS:
+        raise ValueError(f"{model.words} different words; a bigram holds two word numbers below {MOST_WORDS}")
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -269,6 +272,8 @@ def train_bigram_model(docs: DataFrame, folder: str) -> BigramModel:
         keys, counts = count_keys(*unpack(table.to_pylist()))
         save_array(folder, f"bigrams-{key[0].as_py()}", keys)
         save_array(folder, f"bigram-counts-{key[0].as_py()}", counts.astype(np.uint32))
+        if (high := counts >> 32).any():  # counts that need more than 32 bits are rare
+            save_array(folder, f"bigram-high-counts-{key[0].as_py()}", high.astype(np.uint32))
         shard_of = lambda numbers: np.searchsorted(offsets, numbers, "right") - 1
         second, times = count_keys(keys & 0xFFFFFFFF)
         rows = list(packets(shard_of(second), second, times))
