@@ -1,9 +1,10 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
-A phrase can only be frequent if all words and pairs of words in it are. So words are
-counted first, then pairs by a hash, then all phrases that consist of frequent pairs.
-Frequent ones are looked up in a filter of a fixed number of bits. It never hides one;
-where very many are frequent it only lets more rare ones through to be counted.
+A phrase can only be frequent if all shorter phrases in it are. So words are counted
+first, then pairs of frequent words and triples of frequent pairs by a hash, then all
+phrases that consist of such pairs and triples, exactly. Frequent ones are looked up in
+filters of a fixed number of bits. They never hide one; where very many are frequent
+they only let more rare ones through to be counted.
 
 Each task counts into a burstable trie of hash tables. A table that grows too large
 bursts: words that begin many of its phrases get tables of their own. When the trie
@@ -49,7 +50,7 @@ PART_BYTES = 1_000_000
 RUN_ROWS = 100_000
 HEAVY_SHARE = 0.001  # so there are at most a thousand heavy prefixes
 SPREAD = 64
-RUNS = "prefix string, last string, slot int, n long"
+RUNS = "prefix string, rest string, slot int, n long"
 
 
 class WordNumbers:
@@ -190,24 +191,31 @@ def text_parts(text: bytes) -> Iterator[bytes]:
 
 
 def count_texts(
-    batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], known: PhraseFilter | None, burst: int, most: int
+    batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], known: tuple[PhraseFilter, ...], burst: int, most: int
 ) -> Iterator[tuple[WordNumbers, list[np.ndarray], np.ndarray]]:
-    """The phrase counts of one task as sorted runs: numbered words, phrases and counts. Batches hold languages and texts."""
+    """The phrase counts of one task as sorted runs: numbered words, phrases and counts. Batches hold languages and texts.
+
+    Only phrases that consist of known ones are counted; ``known`` has the filter of the shortest first.
+    """
     numbers, tries, held, waiting = WordNumbers(), [PhraseTrie(size, burst) for size in sizes], {}, 0
 
     def add() -> None:
         end = np.zeros(max(sizes), np.int64)
         ids = np.concatenate([x for lang, parts in held.items() for x in (numbers.number(lang, (b" " + BREAK + b" ").join(parts)), end)])
-        size = known.size if known else 1
-        places = [ids[i : len(ids) - size + 1 + i] for i in range(size)]
-        begins = np.logical_and.reduce([p != 0 for p in places])
-        if known:
-            at = np.flatnonzero(begins)
-            begins[at] = may_hold(known.table, phrase_marks(numbers, [p[at] for p in places]))
+        begins = {1: ids != 0}  # by size: whether such a phrase begins here, and may be frequent as far as that is known
+
+        def made_of_known(size: int) -> np.ndarray:
+            """Where phrases begin whose parts all may be frequent: the longest parts known, one word apart."""
+            part = max(known_size for known_size in begins if known_size <= size)
+            end = len(ids) - size + 1
+            return np.flatnonzero(np.logical_and.reduce([begins[part][i : end + i] for i in range(size - part + 1)]))
+
+        for phrases in known:
+            at, held_here = made_of_known(phrases.size), np.zeros(len(ids), bool)
+            held_here[at] = may_hold(phrases.table, phrase_marks(numbers, [ids[at + i] for i in range(phrases.size)]))
+            begins[phrases.size] = held_here
         for trie in tries:
-            # A phrase consists of such parts, one word apart.
-            longer = trie.size - size
-            at = np.flatnonzero(np.logical_and.reduce([begins[i : len(begins) - longer + i] for i in range(longer + 1)]))
+            at = made_of_known(trie.size)
             trie.add([ids[at + i] for i in range(trie.size)])
 
     def spill() -> Iterator[tuple[WordNumbers, list[np.ndarray], np.ndarray]]:
@@ -242,16 +250,16 @@ def count_marks(docs: DataFrame, size: int, known: PhraseFilter, burst: int = BU
     """(mark, n): phrases of ``size`` words counted by their marks. Phrases that share one are counted together."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for numbers, places, counts in count_texts(batches, (size,), known, burst, most):
+        for numbers, places, counts in count_texts(batches, (size,), (known,), burst, most):
             yield pa.record_batch({"mark": pa.array(phrase_marks(numbers, places).view(np.int64)), "n": pa.array(counts)})
 
     return _texts(docs).mapInArrow(count, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n"))
 
 
-def count_phrases(docs: DataFrame, sizes: tuple[int, ...], known: PhraseFilter | None = None, burst: int = BURST, most: int = MAX_ENTRIES) -> DataFrame:
+def count_phrases(docs: DataFrame, sizes: tuple[int, ...], known: tuple[PhraseFilter, ...] = (), burst: int = BURST, most: int = MAX_ENTRIES) -> DataFrame:
     """(lang, phrase, size, n) of all phrases in ``docs`` (lang, text) with one of ``sizes`` as their number of words.
 
-    With a filter, only phrases that consist of known ones.
+    With filters, the shortest phrases' first, only phrases that consist of known ones.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,35 +267,40 @@ def count_phrases(docs: DataFrame, sizes: tuple[int, ...], known: PhraseFilter |
             words = pa.array(numbers.words, pa.binary()).cast(pa.string())
             texts = [words.take(pa.array(p)) for p in places]
             slot = np.zeros(len(counts), np.int32)
-            if known and len(places) > known.size:
-                heavy = np.isin(phrase_marks(numbers, places[: known.size]), known.heavy)
+            head = known[0].size if known else max(1, len(texts) - 1)
+            if known and len(places) > head:
+                heavy = np.isin(phrase_marks(numbers, places[:head]), known[0].heavy)
                 slot[heavy] = phrase_marks(numbers, places[-1:])[heavy] % np.uint64(SPREAD)
+            start = pc.binary_join_element_wise(*texts[:head], " ")
             yield pa.record_batch({
-                "prefix": pc.binary_join_element_wise(pa.array(numbers.langs, pa.string()).take(pa.array(places[0])), pc.binary_join_element_wise(*texts[: max(1, len(texts) - 1)], " "), "\t"),
-                "last": texts[-1] if len(texts) > 1 else pa.array([""] * len(counts), pa.string()),
+                "prefix": pc.binary_join_element_wise(pa.array(numbers.langs, pa.string()).take(pa.array(places[0])), start, "\t"),
+                "rest": pc.binary_join_element_wise(*texts[head:], " ") if texts[head:] else pa.array([""] * len(counts), pa.string()),
                 "slot": pa.array(slot), "n": pa.array(counts),
             })
 
-    merged = _texts(docs).mapInArrow(count, RUNS).repartition("prefix", "slot").groupBy("prefix", "slot", "last").agg(F.sum("n").alias("n"))
+    merged = _texts(docs).mapInArrow(count, RUNS).repartition("prefix", "slot").groupBy("prefix", "slot", "rest").agg(F.sum("n").alias("n"))
     # The language may hold a tab, the words don't.
     start = F.substring_index("prefix", "\t", -1)
     lang = F.substring(F.col("prefix"), F.lit(1), F.length("prefix") - F.length(start) - 1)
-    phrase = F.when(F.col("last") == "", start).otherwise(F.concat_ws(" ", start, "last"))
+    phrase = F.when(F.col("rest") == "", start).otherwise(F.concat_ws(" ", start, "rest"))
     return merged.select(lang.alias("lang"), phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("size"), "n")
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, n) of all phrases that occur ``least`` times, and (lang, n), the words of each language."""
-    words = count_phrases(docs, (1,))
+    counted = count_phrases(docs, (1,))
     # All rare words of a language are one row.
     frequent = F.when(F.col("n") >= least, F.col("phrase")).alias("phrase")
-    tally = stored(words.groupBy("lang", frequent, "size").agg(F.sum("n").alias("n")))
+    tally = stored(counted.groupBy("lang", frequent, "size").agg(F.sum("n").alias("n")))
     totals = tally.groupBy("lang").agg(F.sum("n").alias("n"))
     total = tally.agg(F.sum("n")).first()[0] or 0
     single = tally.where(F.col("phrase").isNotNull())
-    pairs = stored(count_marks(docs, 2, PhraseFilter(1, bit_table(single, F.xxhash64("phrase")))).where(F.col("n") >= least))
+    words = PhraseFilter(1, bit_table(single, F.xxhash64("phrase")))
+    pairs = stored(count_marks(docs, 2, words).where(F.col("n") >= least))
     heavy = pairs.where(F.col("n") > HEAVY_SHARE * total).select("mark").toArrow()["mark"].to_numpy().view(np.uint64)
-    longer = count_phrases(docs, LONGER, PhraseFilter(2, bit_table(pairs, F.col("mark")), heavy))
+    known_pairs = PhraseFilter(2, bit_table(pairs, F.col("mark")), heavy)
+    triples = count_marks(docs, 3, known_pairs).where(F.col("n") >= least)
+    longer = count_phrases(docs, LONGER, (known_pairs, PhraseFilter(3, bit_table(triples, F.col("mark")))))
     return single.union(stored(longer.where(F.col("n") >= least))), totals
 
 

@@ -94,7 +94,13 @@ def test_phrases_of_known_pairs(spark, rows):
     known = collocations.PhraseFilter(2, bit_table(spark.createDataFrame([(int(m),) for m in marks.view(np.int64)], "m long"), F.col("m")), marks[:2])
     pairs = {("ta", "ri"), ("ri", "mo"), ("mo", "ta")}
     want = {(lang, " ".join(p)): n for (lang, p), n in plain_counts(rows).items() if len(p) > 1 and set(zip(p, p[1:])) <= pairs}
-    assert {(r.lang, r.phrase): r.n for r in collocations.count_phrases(docs, (2, 3, 4), known).collect()} == want
+    assert {(r.lang, r.phrase): r.n for r in collocations.count_phrases(docs, (2, 3, 4), (known,)).collect()} == want
+
+    # Of the triples only one is known, so no phrase of four words is left.
+    marks = collocations.phrase_marks(numbers, [ids[:1], ids[1:2], ids[3:4]])
+    triple = collocations.PhraseFilter(3, bit_table(spark.createDataFrame([(int(m),) for m in marks.view(np.int64)], "m long"), F.col("m")))
+    want = {(lang, p): n for (lang, p), n in want.items() if p.count(" ") == 1 or p == "ta ri mo"}
+    assert {(r.lang, r.phrase): r.n for r in collocations.count_phrases(docs, (2, 3, 4), (known, triple)).collect()} == want
 
 
 def test_bit_table_holds_every_hash_and_few_others(spark):
