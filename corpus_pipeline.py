@@ -40,13 +40,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     It is written out with them, since Spark may number them differently another time.
     """
     written = run_dir(spark, "numbered")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(written)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(written)
     numbered = spark.read.parquet(written)
-    groups = simhash.near_duplicate_groups(numbered.select(F.col("__row").alias("doc_id"), "text"), SHINGLE_WORDS, MAX_BITS)
-    members = numbered.select("__row", "doc_id").join(groups.select(F.col("doc_id").alias("__row"), "component_id"), "__row")
-    by_id = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")
-    kept = members.groupBy("component_id").agg(F.min(by_id).alias("first")).select("first.__row")
-    return numbered.join(kept, "__row", "left_semi").drop("__row")
+    groups = simhash.near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "doc.text"), SHINGLE_WORDS, MAX_BITS)
+    members = numbered.select("row", "doc.doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    by_id = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    kept = members.groupBy("component_id").agg(F.min(by_id).alias("first")).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
