@@ -147,8 +147,8 @@ def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     join, so none is lost. A null text stays null.
     """
     found = find_secrets(docs.select(F.col("doc_id").alias("path"), F.col("text").alias("content")), ledger)
-    hits = found.where(F.size("spans") > 0).select(F.col("blob_id").alias("__blob"), F.col("spans").alias("__spans")).distinct()
-    blob = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    joined = docs.join(hits, blob == hits["__blob"], "left")
-    masked = mask_text(F.col("text"), F.coalesce("__spans", F.array().cast(SPANS)))
-    return joined.select(*(masked.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    hits = found.where(F.size("spans") > 0).select("blob_id", "spans").distinct()
+    # Packed, so that no column of the documents can clash with those of the findings.
+    packed = docs.select(F.struct("*").alias("doc"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob_id"))
+    masked = mask_text(F.col("doc.text"), F.coalesce("spans", F.array().cast(SPANS))).alias("text")
+    return packed.join(hits, "blob_id", "left").select(*(masked if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

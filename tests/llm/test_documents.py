@@ -56,6 +56,20 @@ def test_one_row_of_each_group_stays_with_missing_and_repeated_ids(spark):
     assert kept.columns == table.columns and Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (None, c), (1, d)])
 
 
+def test_columns_named_like_those_in_use_keep_their_values(spark, tmp_path):
+    # The credential is made up for the test.
+    names = ["row", "doc", "spans", "blob_id", "component_id", "__row", "__spans"]
+    texts = ["token = abcdefghijkl0123 end", "token = abcdefghijkl0123 end", "nothing to hide here", None]
+    table = spark.createDataFrame([(i, t, *(f"{n} {i}" for n in names)) for i, t in enumerate(texts)], f"doc_id long, text string, {' string, '.join(names)} string")
+    masked = secrets.mask_secrets(table, str(tmp_path / "ledger"))
+    assert masked.columns == table.columns
+    found = sorted(map(tuple, masked.collect()))
+    assert [r[1] for r in found] == ["[assign] end", "[assign] end", *texts[2:]]
+    assert [r[2:] for r in found] == [tuple(f"{n} {i}" for n in names) for i in range(4)]
+    kept = sorted(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()))
+    assert kept == [tuple(r) for r in sorted(table.where("doc_id != 1").collect())]
+
+
 def test_language_model_equals_plain_counts(docs, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(language_model, "BIGRAM_SHARD", 9000)
     monkeypatch.setattr(language_model, "WORD_SHARD", 20000)
