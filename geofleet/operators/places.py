@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from geofleet.functions.geo import EARTH_RADIUS_M, great_circle_m
 from geofleet.session import run_dir
 
 DEGREE_M = math.radians(1) * EARTH_RADIUS_M
+# Cells are joined within blocks of 2 to this power rows and columns.
+BLOCK_BITS = 6
 
 
 class Cells:
@@ -56,21 +60,51 @@ class Cells:
         return F.flatten(F.transform(F.sequence(F.greatest(row - 2, F.lit(0)), F.least(row + 2, F.lit(self.last_row))), in_row))
 
 
+def _join_cells(table: pa.Table) -> pa.Table:
+    """(cell, place): for each cell of the links (a, b) the smallest one it is connected to by them."""
+    cells, ends = np.unique(np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()]), return_inverse=True)
+    a, b, places = ends[: len(table)], ends[len(table):], np.arange(len(cells))
+    while True:
+        lower, least = places.copy(), np.minimum(places[a], places[b])
+        np.minimum.at(lower, places[a], least)
+        np.minimum.at(lower, places[b], least)
+        while (lower[lower] != lower).any():
+            lower = lower[lower]
+        if (lower == places).all():
+            return pa.table({"cell": cells, "place": cells[places]})
+        places = lower
+
+
 def _lowest_labels(links: DataFrame, folder: str) -> DataFrame:
-    """(cell, place): for each cell of ``links`` (a, b, in both directions) the smallest one it is connected to."""
+    """(cell, place): for each cell of ``links`` (a, b, in both directions) the smallest one it is connected to.
+
+    Cells are first joined within blocks of the map, each in one step. What is left are
+    links between blocks, so a place that winds over thousands of cells needs few rounds.
+    """
     spark, step = links.sparkSession, 0
-    links.write.parquet(f"{folder}/links")
+    number = lambda cell: F.shiftleft(F.col(f"{cell}.row").cast("long"), 32) + F.col(f"{cell}.column")
+    block = lambda cell: F.struct(F.shiftright(f"{cell}.row", BLOCK_BITS), F.shiftright(f"{cell}.column", BLOCK_BITS))
+    links.select(number("a").alias("a"), number("b").alias("b"), block("a").alias("block"), (block("a") == block("b")).alias("inside")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    labels = links.select(F.col("a").alias("cell"), F.col("a").alias("place")).distinct()
+    links.where("inside").select("block", "a", "b").groupBy("block").applyInArrow(_join_cells, "cell long, place long").write.parquet(f"{folder}/parts")
+    parts = spark.read.parquet(f"{folder}/parts")
+    ends = [parts.select(F.col("cell").alias(end), F.col("place").alias(f"{end}_part")) for end in ("a", "b")]
+    between = links.where("not inside").join(ends[0], "a").join(ends[1], "b").select(F.col("a_part").alias("a"), F.col("b_part").alias("b"))
+    between.distinct().write.parquet(f"{folder}/between")
+    between = spark.read.parquet(f"{folder}/between")
+    labels = between.select(F.col("a").alias("cell"), F.col("a").alias("place")).distinct()
     while True:
-        near = links.join(labels, links.b == labels.cell).groupBy("a").agg(F.min("place").alias("least"))
+        near = between.join(labels, between.b == labels.cell).groupBy("a").agg(F.min("place").alias("least"))
         lower = labels.join(near, labels.cell == near.a).select("cell", F.col("place").alias("old"), F.least("place", "least").alias("place"))
         further = labels.select(F.col("cell").alias("place"), F.col("place").alias("further"))
         lower.join(further, "place", "left").select("cell", "old", F.least("place", "further").alias("place")).write.parquet(f"{folder}/labels-{step}")
         following = spark.read.parquet(f"{folder}/labels-{step}")
         labels, step = following.select("cell", "place"), step + 1
         if following.where("place <> old").isEmpty():
-            return labels
+            break
+    whole = parts.withColumnRenamed("place", "part").join(labels.toDF("part", "whole"), "part", "left")
+    cell = F.struct(F.shiftright("cell", 32).cast("int").alias("row"), F.col("cell").bitwiseAND(0xFFFFFFFF).cast("int").alias("column"))
+    return whole.select(cell.alias("cell"), F.coalesce("whole", "part").alias("place"))
 
 
 def gathering_places(readings: DataFrame, reach_m: float = 300.0, least: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from geofleet.operators import places
 from geofleet.operators.places import gathering_places
 from geofleet.plans import tracks as TR
 from geofleet.schema import STORED_READING
@@ -64,5 +65,15 @@ def test_places_do_not_depend_on_cell_borders(spark, centre):
     assert got == plain_places(rows, 300, 5) and got
 
 
+def test_a_place_that_winds_across_the_map_needs_few_rounds(spark, tmp_path, monkeypatch):
+    """A road with a stop every 200 m, longer than any block of cells, is one place."""
+    monkeypatch.setattr(places, "run_dir", lambda *_: str(tmp_path))
+    start, stops = dt.datetime(2026, 3, 1), 3000
+    rows = [("e", start, f"s{i}", None, None, None, None, (50.0, 0.0028 * stop)) for stop in range(stops) for i in range(5)]
+    (found,) = gathering_places(spark.createDataFrame(rows, STORED_READING)).collect()
+    assert (found.lat, found.lon, found.readings, found.sensors) == (50.0, 0.0, 5 * stops, 5)
+    assert len(list(tmp_path.glob("labels-*"))) <= 10
+
+
 def test_no_readings_no_places(spark):
     assert gathering_places(spark.createDataFrame([], STORED_READING)).count() == 0
