@@ -1,7 +1,9 @@
 """Text quality by perplexity under a model of trusted text.
 
-An interpolated modified Kneser-Ney model of character four-grams is counted over
-documents labelled as good, at most MAX_TRUSTED of them, so it has a bounded size. Its
+An interpolated modified Kneser-Ney model of character four-grams is counted over all
+documents labelled as good. Its size follows the different four-grams of their languages,
+not the number of documents. For the thresholds, each half of these documents is rated by
+a model of the other half, since a model finds the texts it has counted too likely. Its
 counts are kept in one shard per n-gram length, sorted by key, and go to the texts. To
 score a batch, the distinct n-grams of its texts are looked up in each shard, and their
 log-probabilities added up per document. Documents less
@@ -25,8 +27,6 @@ from geofleet.sources.tables import read_table
 
 ORDER = 4
 SURROGATES = np.uint64(0xD800)
-# Trusted documents the model is fitted on, at most; all others set the thresholds.
-MAX_TRUSTED = 4000
 # Share of trusted text of a language that its threshold accepts, and the slack above it in nats per character.
 QUANTILE = 0.99
 SLACK = 0.05
@@ -114,33 +114,40 @@ class QualityModel:
     threshold: float  # for languages without their own
 
 
-def _fitting_ids(good: DataFrame) -> list[int]:
-    """Half of the trusted documents, up to MAX_TRUSTED, chosen by nothing but their ids."""
-    ids = good.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * MAX_TRUSTED).collect()
-    return [r.doc_id for r in ids[::2]]
+def second_half(doc_id: Column) -> Column:
+    """Whether a document belongs to the second half, by nothing but its id."""
+    return F.xxhash64(doc_id) % 2 != 0
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit the model and the thresholds on documents (doc_id, text, lang) that ``labels`` (doc_id, quality) calls good.
+    """Fit the model and the thresholds on all documents (doc_id, text, lang) that ``labels`` (doc_id, quality) calls good.
 
     Without any such document every text is accepted.
     """
-    spark = docs.sparkSession
-    good = labels.where("quality = 1").select("doc_id")
-    fitting = F.broadcast(spark.createDataFrame([(i,) for i in _fitting_ids(good)], "doc_id long"))
+    good = labels.where("quality = 1").select("doc_id").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = count_keys(four_grams([t or "" for t in batch.column(0).to_pylist()])[0])
-            yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "count": pa.array(counts)})
-
-    grams = docs.join(fitting, "doc_id", "left_semi").select("text").mapInArrow(count, "key long, count long")
-    table = grams.groupBy("key").agg(F.sum("count").alias("count")).toArrow()
-    characters = CharacterModel(table["key"].to_numpy().view(np.uint64), table["count"].to_numpy().astype(np.int64))
-    others = docs.select("doc_id", "text", "lang").where("length(text) > 0").join(fitting, "doc_id", "left_anti")
-    scores = others.select("doc_id", "lang", _surprise(F.col("text"), characters).alias("s"))
+            second = batch.column(1).to_numpy(zero_copy_only=False)
+            for half in (False, True):
+                texts = batch.column(0).filter(pa.array(second == half)).to_pylist()
+                keys, counts = count_keys(four_grams([t or "" for t in texts])[0])
+                yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "half": pa.array(np.full(len(keys), half)), "count": pa.array(counts)})
+
+    # Trusted ids grow with the documents, so they are never broadcast.
+    trusted = docs.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id", "left_semi")
+    grams = trusted.select("text", second_half(F.col("doc_id"))).mapInArrow(count, "key long, half boolean, count long")
+    in_half = lambda half: F.sum(F.when(F.col("half") == half, F.col("count")).otherwise(0))
+    table = grams.groupBy("key").agg(in_half(False).alias("first"), in_half(True).alias("second")).toArrow()
+    keys, first, second = table["key"].to_numpy().view(np.uint64), table["first"].to_numpy(), table["second"].to_numpy()
+    characters = CharacterModel(keys, first + second)
+    texts = docs.select("doc_id", "text", "lang").where("length(text) > 0")
+    halves = [
+        texts.where(second_half(F.col("doc_id")) == half).select("doc_id", "lang", _surprise(F.col("text"), CharacterModel(keys[other > 0], other[other > 0])).alias("s"))
+        for half, other in ((False, second), (True, first))
+    ]
     # All texts are rated where they are and only their scores meet the labels. An inner join, since Spark would move a semi join below the rating.
-    rated = stored(scores.join(good.distinct(), "doc_id").select("lang", "s.*"))
+    rated = stored(halves[0].union(halves[1]).join(good, "doc_id").select("lang", "s.*"))
     total = rated.agg(F.sum("nats").alias("nats"), F.sum("characters").alias("characters")).first()
     if not total.characters:
         return QualityModel(characters, 0.0, {}, float("inf"))

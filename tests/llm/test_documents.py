@@ -170,16 +170,20 @@ def test_quality_tells_noise_from_trusted_text(spark):
     assert quality.rate_documents(table, quality.train_quality_model(table, labels.limit(0))).where("accepted").count() == 332
 
 
-def test_quality_threshold_of_a_rare_language_comes_from_all_its_trusted_texts(spark, monkeypatch):
-    monkeypatch.setattr(quality, "MAX_TRUSTED", 60)
+def test_quality_threshold_of_a_rare_language_comes_from_all_its_trusted_texts(spark):
     pick = random.Random(7)
     table = [(i, prose(pick, 30), "yy" if i % 6 == 0 else "xx") for i in range(600)]
     labels = spark.createDataFrame([(i, 1) for i in range(600)], "doc_id long, quality int")
     model = quality.train_quality_model(spark.createDataFrame(table, "doc_id long, text string, lang string"), labels)
-    fitted = set(quality._fitting_ids(labels.select("doc_id")))
-    assert len(fitted) == 60 and set(model.thresholds) == {"xx", "yy"}
+    counted = lambda texts: quality.CharacterModel(*quality.count_keys(quality.four_grams(texts)[0]))
+    texts = [t for _, t, _ in table]
+    assert model.characters.surprise(texts)[0] == pytest.approx(counted(texts).surprise(texts)[0])
+    second = {r[0] for r in labels.where(quality.second_half(labels.doc_id)).collect()}
+    assert 200 < len(second) < 400 and set(model.thresholds) == {"xx", "yy"}
+    others = [counted([t for i, t, _ in table if (i in second) != half]) for half in (False, True)]
     for language, threshold in model.thresholds.items():
-        nats, sizes = model.characters.surprise([t for i, t, lang in table if lang == language and i not in fitted])
+        found = [others[i in second].surprise([t]) for i, t, lang in table if lang == language]
+        nats, sizes = (np.concatenate(part) for part in zip(*found))
         means = (nats + quality.TYPICAL_CHARACTERS * model.typical) / (sizes + quality.TYPICAL_CHARACTERS)
         assert threshold == pytest.approx(np.quantile(means, quality.QUANTILE) + quality.SLACK, abs=1e-4)
 
