@@ -110,7 +110,10 @@ def current_state(spark: SparkSession, path: str, keys: list[str], columns: list
     folded = newest_batch(spark, f"{path}/complete")
     if folded is not None:
         state = spark.read.parquet(f"{path}/states").where(F.col("batch_id") == folded)
-        changes = changes.where(F.col("batch_id") > folded).unionByName(state)
+        changes = changes.where(F.col("batch_id") > folded)
+        if changes.isEmpty():
+            return state.select(*columns)
+        changes = changes.unionByName(state)
     if not keys:
         # A global aggregate: one change row per batch, so ranking them in one step is bounded by the batches.
         return changes.orderBy(F.col("batch_id").desc()).limit(1).select(*columns)
@@ -143,8 +146,5 @@ def silences(presence: DataFrame, hours: int = 24) -> DataFrame:
     longer = lambda start, end: F.unix_micros(end) - F.unix_micros(start) > hours * 3_600_000_000
     following = F.lead("first_time").over(Window.partitionBy("sensor_id").orderBy("day"))
     spans = presence.select("sensor_id", F.col("last_time").alias("silent_from"), following.alias("resumed_at"))
-    ended = spans.where(longer(F.col("silent_from"), F.col("resumed_at")))
     newest = presence.agg(F.max("last_time").alias("now"))  # one row
-    last = presence.groupBy("sensor_id").agg(F.max("last_time").alias("silent_from"))
-    open_ones = last.join(F.broadcast(newest), longer(F.col("silent_from"), F.col("now")))
-    return ended.union(open_ones.select("sensor_id", "silent_from", F.lit(None).cast("timestamp").alias("resumed_at")))
+    return spans.join(F.broadcast(newest), longer(F.col("silent_from"), F.coalesce("resumed_at", "now"))).drop("now")

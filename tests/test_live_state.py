@@ -90,3 +90,13 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path, arrivals):
 def test_times_within_a_day_are_no_silence(spark):
     with pytest.raises(ValueError):
         state.silences(spark.createDataFrame([], "sensor_id string, day date, first_time timestamp, last_time timestamp"), 12)
+
+
+def test_a_state_stored_with_the_last_batch_is_read_as_it_is(spark, tmp_path):
+    writer, read = state.ChangeWriter(str(tmp_path), ["k"], fold_every=2), lambda: state.current_state(spark, str(tmp_path), ["k"], ["k", "n"])
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    for batch_id, rows in enumerate([[(1, 1), (2, 1)], [(2, 2), (None, 1)]]):
+        writer(spark.createDataFrame(rows, "k int, n int"), batch_id)
+    assert set(spark_rows(read())) == {(1, 1), (2, 2), (None, 1)} and not shuffles(read())
+    writer(spark.createDataFrame([(1, 3), (3, 1)], "k int, n int"), 2)
+    assert set(spark_rows(read())) == {(1, 3), (2, 2), (3, 1), (None, 1)} and shuffles(read())
