@@ -88,11 +88,15 @@ class ChangeWriter:
 
 def start_changes(
     aggregated: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None,
-    keys: list[str] | None = None, fold_every: int = FOLD_EVERY,
+    keys: list[str] | None = None, fold_every: int = FOLD_EVERY, *, partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation in update mode, storing each batch's changes under ``path``.
 
     ``keys`` are the columns that tell its rows apart; give them for a stream that runs long.
+    ``partitions`` is the number of parts in which the state is kept, by default the session's
+    number of shuffle partitions. Every batch opens and stores each part, even an empty one, so
+    a state of few rows is best kept in as many parts as there are cores. A checkpoint keeps the
+    number that it began with.
     """
     ws = (
         aggregated.writeStream.outputMode("update")
@@ -101,7 +105,18 @@ def start_changes(
     )
     if name:
         ws = ws.queryName(name)
-    return apply_trigger(ws, trigger).start()
+    ws = apply_trigger(ws, trigger)
+    if partitions is None:
+        return ws.start()
+    # The stream takes its own copy of the session's settings when it starts.
+    conf = aggregated.sparkSession.conf
+    key = "spark.sql.shuffle.partitions"
+    previous = conf.get(key)
+    conf.set(key, str(partitions))
+    try:
+        return ws.start()
+    finally:
+        conf.set(key, previous)
 
 
 def current_state(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from geofleet import submit
 from geofleet.schema import STORED_READING
 from geofleet.streaming import history, state
+from geofleet.streaming.runner import finish
 from tests.helpers import spark_rows
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -100,3 +101,17 @@ def test_a_state_stored_with_the_last_batch_is_read_as_it_is(spark, tmp_path):
     assert set(spark_rows(read())) == {(1, 1), (2, 2), (None, 1)} and not shuffles(read())
     writer(spark.createDataFrame([(1, 3), (3, 1)], "k int, n int"), 2)
     assert set(spark_rows(read())) == {(1, 3), (2, 2), (3, 1), (None, 1)} and shuffles(read())
+
+
+def test_the_state_is_kept_in_the_given_number_of_parts(spark, tmp_path, arrivals):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    parts = []
+    for step, given in enumerate((3, 5)):  # the checkpoint keeps the first number
+        spark.createDataFrame(arrivals[step], STORED_READING).write.parquet(f"{tmp_path}/landing/step-{step}")
+        counts = state.running_tile_counts(spark.readStream.schema(STORED_READING).parquet(f"{tmp_path}/landing/*"), 10)
+        run = finish(state.start_changes(counts, f"{tmp_path}/out", f"{tmp_path}/checkpoint", {"availableNow": True}, partitions=given))
+        parts += [s["numShufflePartitions"] for p in run.recentProgress for s in p["stateOperators"]]
+    assert set(parts) == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    found = state.current_state(spark, f"{tmp_path}/out", ["z", "x", "y"], ["readings"])
+    assert sum(r.readings for r in found.collect()) == sum(len(rows) for rows in arrivals[:2])
