@@ -7,7 +7,9 @@ import datetime as dt
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from geofleet.functions.geo import great_circle_m
 from geofleet.operators import places
 from geofleet.operators.places import gathering_places
 from geofleet.plans import tracks as TR
@@ -75,5 +77,20 @@ def test_a_place_that_winds_across_the_map_needs_few_rounds(spark, tmp_path, mon
     assert len(list(tmp_path.glob("labels-*"))) <= 10
 
 
+@pytest.mark.parametrize("centre", [(10.0, 20.0), (0.0, 180.0), (-89.99, 0.0)])
+def test_neighbours_meet_in_few_squares(spark, centre):
+    """Points within reach share exactly one square, and few squares are looked at for a point."""
+    draw, squares, lat, lon = np.random.default_rng(3), places.Squares(300), F.col("lat"), F.col("lon")
+    up, across = draw.uniform(-0.03, 0.03, (2, 400))
+    rows = [(i, max(-90.0, centre[0] + float(a)), (centre[1] + float(b) + 180) % 360 - 180) for i, (a, b) in enumerate(zip(up, across))]
+    table = spark.createDataFrame(rows, "id int, lat double, lon double")
+    looking = squares.around(table, lat, lat, lon, lon).toDF("other", "at_lat", "at_lon", "square_row", "square_column")
+    met = squares.of(table, lat, lon).join(looking, ["square_row", "square_column"])
+    close = great_circle_m("at_lat", "at_lon", "lat", "lon") <= 300
+    pairs = sorted(tuple(r) for r in met.where(close).select("id", "other").collect())
+    assert pairs == sorted(tuple(r) for r in table.crossJoin(table.toDF("other", "at_lat", "at_lon")).where(close).select("id", "other").collect())
+    assert centre[0] < -80 or looking.count() < 3 * len(rows)
+
+
 def test_no_readings_no_places(spark):
     assert gathering_places(spark.createDataFrame([], STORED_READING)).count() == 0
