simplified_tracks: thin all tracks of a batch together

Symptom: simplified_tracks took 1,380 CPU seconds per GB of readings, nearly all of it in Python.
Evidence: Over 1,010,001 readings (0.061 GB), 74 of 84 CPU seconds went into small array operations, repeated for each track, each part of it and each of three zooms. The plan also had the thinning function twice.
Fix: All parts of all tracks in a batch are now cut in one array operation. A track is cut once, for the finest zoom; coarser zooms follow from how far each point lay off. Python gets the coordinates only, without times.
Effect: at 1 GB of input CPU 1283 -> 344 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 98 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6209 -> 874 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 237 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1367 -> 351 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 104 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ MAX_HELD = 500_000
 SPREAD = 32
 AREA = "sensor_id string, corners array<struct<lat: double, lon: double>>, area_km2 double"
 TILE_PIXELS = 256
+# Tracks are thinned together until they have so many points.
+MAX_TOGETHER = 50_000
 
 
 def _points(readings: DataFrame) -> DataFrame:
@@ -127,24 +130,56 @@ def sensor_areas(readings: DataFrame) -> DataFrame:
     return corners.repartition("sensor_id", slot).mapInArrow(_corner_points, schema).repartition("sensor_id").mapInArrow(_outlines, AREA)
 
 
-def kept_points(x: np.ndarray, y: np.ndarray, tolerance: float = 1.0) -> list[int]:
-    """Indexes of the points of a line that stay so that all others lie within ``tolerance`` of it."""
-    kept, parts = {0, len(x) - 1}, [(0, len(x) - 1)]
-    while parts:
-        start, end = parts.pop()
-        if end - start < 2:
-            continue
-        dx, dy = x[end] - x[start], y[end] - y[start]
-        px, py = x[start + 1 : end] - x[start], y[start + 1 : end] - y[start]
+def tolerances(x: np.ndarray, y: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: float = 1.0) -> np.ndarray:
+    """For each point of some lines the tolerance from which on it is dropped when its line is thinned; 0 if that is at most ``least``.
+
+    Lines go from ``starts`` to ``ends``, both included, and their end points always
+    stay. A line is cut at the point furthest from the straight way between its ends,
+    the earliest if several are, and both parts likewise. All parts of all lines are
+    cut at the same time.
+    """
+    dropped_from = np.zeros(len(x))
+    dropped_from[starts] = dropped_from[ends] = np.inf
+    bound = np.full(len(starts), np.inf)  # a part only exists up to this tolerance
+    while True:
+        longer = ends - starts > 1
+        starts, ends, bound = starts[longer], ends[longer], bound[longer]
+        if not len(starts):
+            return dropped_from
+        between = ends - starts - 1
+        part, first = np.repeat(np.arange(len(starts)), between), np.cumsum(between) - between
+        point = np.arange(len(part)) + (starts + 1 - first)[part]
+        dx, dy = x[ends] - x[starts], y[ends] - y[starts]
         length = dx * dx + dy * dy
-        along = np.clip((px * dx + py * dy) / length, 0, 1) if length else np.zeros_like(px)
+        px, py, dx, dy = x[point] - x[starts][part], y[point] - y[starts][part], dx[part], dy[part]
+        # Without a length, all ways along it are 0.
+        along = np.clip((px * dx + py * dy) / np.where(length > 0, length, 1)[part], 0, 1)
         away = np.hypot(px - along * dx, py - along * dy)
-        far = int(away.argmax())
-        if away[far] > tolerance:
-            middle = start + 1 + far
-            kept.add(middle)
-            parts += [(start, middle), (middle, end)]
-    return sorted(kept)
+        most = np.maximum.reduceat(away, first)
+        furthest = np.flatnonzero(away == most[part])
+        middle = point[furthest[np.searchsorted(furthest, first)]]
+        cut = most > least
+        starts, middle, ends, bound = starts[cut], middle[cut], ends[cut], np.minimum(bound, most)[cut]
+        dropped_from[middle] = bound
+        starts, ends, bound = np.concatenate([starts, middle]), np.concatenate([middle, ends]), np.concatenate([bound, bound])
+
+
+def coarsest_zooms(lat: np.ndarray, lon: np.ndarray, sizes: np.ndarray, zooms: tuple[int, ...]) -> np.ndarray:
+    """For each point of some tracks the least of ``zooms`` at which it is drawn, or one more than the greatest if it never is."""
+    finest, ends = max(zooms), np.cumsum(sizes)
+    starts = ends - sizes
+    step = np.diff(lon, prepend=lon[:1])
+    step[starts] = 0
+    turns = np.cumsum(np.where(np.abs(step) > 180, -np.sign(step), 0))
+    east = lon + 360 * (turns - np.repeat(turns[starts], sizes))
+    p = np.radians(np.clip(lat, -MERCATOR_MAX_LAT, MERCATOR_MAX_LAT))
+    x, y = (east + 180) / 360, (1 - np.log(np.tan(p) + 1 / np.cos(p)) / np.pi) / 2
+    # A pixel of a coarser zoom is 2, 4, 8 ... pixels of the finest one.
+    dropped_from = tolerances(x * TILE_PIXELS * 2**finest, y * TILE_PIXELS * 2**finest, starts, ends - 1)
+    found = np.full(len(lat), finest + 1, np.int32)
+    for zoom in sorted(zooms, reverse=True):
+        found[dropped_from > 2 ** (finest - zoom)] = zoom
+    return found
 
 
 def simplified_tracks(readings: DataFrame, zooms: tuple[int, ...] = (4, 8, 12)) -> DataFrame:
@@ -154,20 +189,22 @@ def simplified_tracks(readings: DataFrame, zooms: tuple[int, ...] = (4, 8, 12))
     one sensor's day, which is also the largest group that meets.
     """
 
-    def thin(tracks: pa.Array) -> pa.Array:
-        found = []
-        for track in tracks:
-            lat, lon = (track.values.field(name).to_numpy() for name in ("lat", "lon"))
-            p = np.radians(np.clip(lat, -MERCATOR_MAX_LAT, MERCATOR_MAX_LAT))
-            x, y = (np.unwrap(lon, period=360) + 180) / 360, (1 - np.log(np.tan(p) + 1 / np.cos(p)) / np.pi) / 2
-            found.append([kept_points(x * TILE_PIXELS * 2**z, y * TILE_PIXELS * 2**z) for z in zooms])
-        return pa.array(found, pa.list_(pa.list_(pa.int32())))
+    def thin(lats: pa.Array, lons: pa.Array) -> pa.Array:
+        sizes, lat, lon = pc.list_value_length(lats).to_numpy(), lats.flatten().to_numpy(), lons.flatten().to_numpy()
+        ends = np.cumsum(sizes, dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // MAX_TOGETHER)) + 1
+        found = [
+            coarsest_zooms(lat[some[0] - size[0] : some[-1]], lon[some[0] - size[0] : some[-1]], size, zooms)
+            for some, size in zip(np.split(ends, cuts), np.split(sizes, cuts)) if len(some)
+        ]
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.array([], np.int32), *found])))
 
     timed = _points(readings).where(F.col("event_time").isNotNull())
     tracks = timed.groupBy("sensor_id", utc_date("event_time").alias("day")).agg(
         F.array_sort(F.collect_set(F.struct("event_time", "lat", "lon"))).alias("track")
     )
-    thinned = tracks.withColumn("kept", F.arrow_udf(thin, "array<array<int>>")("track"))
-    by_zoom = thinned.select("sensor_id", "day", "track", F.posexplode("kept").alias("place", "kept"))
-    points = F.transform("kept", lambda i: F.col("track")[i])
-    return by_zoom.select("sensor_id", "day", F.lit(list(zooms))[F.col("place")].alias("z"), points.alias("points"), F.size("kept").cast("long").alias("n_points"))
+    thinned = tracks.withColumn("drawn_from", F.arrow_udf(thin, "array<int>")("track.lat", "track.lon"))
+    by_zoom = thinned.withColumn("z", F.explode(F.lit(list(zooms))))
+    points = F.filter("track", lambda _, i: F.col("drawn_from")[i] <= F.col("z"))
+    return by_zoom.select("sensor_id", "day", "z", points.alias("points")).withColumn("n_points", F.size("points").cast("long"))

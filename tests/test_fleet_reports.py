@@ -109,6 +109,23 @@ def test_thinned_tracks_equal_a_recursive_version(spark, rules_dir):
     assert got == want
 
 
+def test_tracks_thinned_together_equal_those_thinned_alone():
+    """Also tracks of one or two points, without length, with repeated points and across ±180."""
+    draw = np.random.default_rng(5)
+    tracks = [draw.normal((10, 20), scale, (size, 2)) for size in (1, 2, 3, 40, 300) for scale in (1e-3, 0.1, 5)]
+    tracks += [np.array([(1.0, 179.9), (1.5, -179.9), (1.0, 179.9), (1.5, -179.9), (1.0, 179.9)]), np.full((4, 2), 7.0), np.repeat(tracks[-1][:9], 3, 0)]
+    sizes, zooms = np.array([len(t) for t in tracks]), (4, 8, 12)
+    together = np.split(shapes.coarsest_zooms(*np.concatenate(tracks).T, sizes, zooms), np.cumsum(sizes)[:-1])
+    for track, found in zip(tracks, together):
+        assert found.tolist() == shapes.coarsest_zooms(*track.T, np.array([len(track)]), zooms).tolist()
+        east = np.where((track[:, 1] < 0) & (track[0, 1] > 170), track[:, 1] + 360, track[:, 1])
+        p = np.radians(track[:, 0])
+        for z in zooms:
+            x, y = 256 * 2**z * (east + 180) / 360, 256 * 2**z * (1 - np.log(np.tan(p) + 1 / np.cos(p)) / np.pi) / 2
+            kept = plain_thinning(list(zip(x.tolist(), y.tolist(), range(len(track)))))
+            assert np.flatnonzero(found <= z).tolist() == [i for *_, i in kept]
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
